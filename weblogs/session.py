@@ -50,3 +50,19 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     shuffle join, with adaptive execution splitting skewed keys.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least `min_partitions` tasks for CPU-heavy per-row work.
+
+    Text features and scoring cost far more per row than reading does, so an
+    input with fewer splits than the cluster has cores (a small or unsplittable
+    file) would leave cores idle. Only then are the rows dealt round-robin
+    into `min_partitions` (default: the default parallelism); an input that
+    already has enough splits, as any large table does, is returned as is
+    without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
