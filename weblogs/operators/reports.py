@@ -233,7 +233,7 @@ def report_suite(df: DataFrame, k: int = 10, with_rank: bool = False) -> DataFra
     if not with_rank:
         return rest.unionByName(tops.drop("rank"))
     by_hour = F.row_number().over(
-        Window.partitionBy("report").orderBy(F.asc_nulls_first(F.col("key").cast("int")))
+        Window.partitionBy("report").orderBy(F.asc_nulls_first(F.col("key").try_cast("int")))
     )
     rest = rest.withColumn(
         "rank",
