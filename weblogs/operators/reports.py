@@ -216,7 +216,10 @@ def report_suite(df: DataFrame, k: int = 10, with_rank: bool = False) -> DataFra
         in_set = F.col("gid") == (full ^ (1 << (n - 1 - i)))
         report = report.when(in_set, F.lit(name))
         key = F.when(in_set, F.col(key_cols[i]).cast("string")).otherwise(key)
-    out = agg.select(report.alias("report"), key.alias("key"), "count")
+    # The rows pass through a one-element generator, so the per-report filters
+    # below cannot be pushed under the aggregate: both branches then share
+    # one scan and one shuffle instead of expanding the input twice.
+    out = agg.select(F.inline(F.array(F.struct(report.alias("report"), key.alias("key"), F.col("count")))))
     # The error report has no NULL group: NULL there means "not an error".
     out = out.filter(~((F.col("report") == "error_frequency") & F.col("key").isNull()))
     top_names = [s[0] for s in specs if s[3]]
