@@ -54,13 +54,22 @@ MAX_MODEL_ROWS = 200_000
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Parameters of a linear text model: vocabulary in ascending term order."""
+    """Parameters of a linear text model: vocabulary in ascending term order.
+
+    A missing IDF or weight (None) is kept as such for inspection and
+    persistence; for scoring, a term without IDF is ignored and a term
+    without weight counts toward the vector length only.
+    """
 
     stop_words: list[str]
     terms: list[str]
-    idf: list[float]
-    weights: list[float]
-    intercept: float
+    idf: list[float | None]
+    weights: list[float | None]
+    intercept: float | None
+
+
+def _num(x: float | None) -> float:
+    return 0.0 if x is None else float(x)
 
 
 def featurizer_stages(text_sql: str, stop_words: list[str]) -> list:
@@ -86,7 +95,7 @@ def vectorizer_stages(terms: list[str], idf: list[float]) -> list:
     """Stages 4-6: term counts, IDF scaling and L2 normalization into `features_`."""
     return [
         CountVectorizerModel.from_vocabulary(list(terms), inputCol=TERMS, outputCol=COUNTS),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(idf)), inputCol=COUNTS, outputCol=WEIGHTED),
+        ElementwiseProduct(scalingVec=Vectors.dense([_num(x) for x in idf]), inputCol=COUNTS, outputCol=WEIGHTED),
         Normalizer(p=2.0, inputCol=WEIGHTED, outputCol=FEATURES),
     ]
 
@@ -116,8 +125,8 @@ def fixed_logistic_model(spark: SparkSession, params: ModelParams) -> LogisticRe
     data = one_hot.transform(vocab.select(F.array("term").alias("t"))).select(
         FEATURES, F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label")
     )
-    w = Matrices.dense(1, n, list(params.weights))
-    b = Vectors.dense([params.intercept])
+    w = Matrices.dense(1, n, [_num(x) for x in params.weights])
+    b = Vectors.dense([_num(params.intercept)])
     lr = logistic_regression(
         maxIter=1,
         regParam=0.0,
@@ -160,9 +169,9 @@ def read_params(table: DataFrame, max_rows: int = MAX_MODEL_ROWS) -> ModelParams
     return ModelParams(
         stop_words=stops,
         terms=[t for t, _, _ in terms],
-        idf=[float(i) for _, i, _ in terms],
-        weights=[float(w) for _, _, w in terms],
-        intercept=float(intercepts[0]) if intercepts and intercepts[0] is not None else 0.0,
+        idf=[None if i is None else float(i) for _, i, _ in terms],
+        weights=[None if w is None else float(w) for _, _, w in terms],
+        intercept=None if not intercepts or intercepts[0] is None else float(intercepts[0]),
     )
 
 
@@ -204,10 +213,23 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*[c for c in WORK_COLUMNS if c in out.columns])
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the pipeline to a folder, replacing an earlier model there."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, params: ModelParams | None = None) -> None:
+    """Persist a model to a folder: the MLlib pipeline and its parameter table.
+
+    `pipeline/` holds the stages for scoring; `params/` holds the parameters
+    exactly as given (missing values kept), for inspection. Each part
+    replaces an earlier one.
+    """
+    model.write().overwrite().save(f"{path}/pipeline")
+    spark = SparkSession.getActiveSession()
+    params_frame(spark, params or params_of(model)).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The scoring pipeline of a saved model."""
+    return PipelineModel.load(f"{path}/pipeline")
+
+
+def load_params(spark: SparkSession, path: str) -> ModelParams:
+    """The parameters of a saved model, exactly as saved."""
+    return read_params(spark.read.parquet(f"{path}/params"))

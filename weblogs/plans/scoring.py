@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from weblogs.model import evaluate as E
-from weblogs.model.pipeline import load_model as _load, model_from_params, params_frame, params_of, read_params, save_model as _save, score
+from weblogs.model.pipeline import load_model as _load
+from weblogs.model.pipeline import load_params, model_from_params, params_frame, read_params, score
+from weblogs.model.pipeline import save_model as _save
 from weblogs.operators.sampling import sample_logs, stratified_split
 from weblogs.session import new_work_dir, spread
 from weblogs.sources import tables as T
@@ -21,6 +23,14 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return model_from_params(spark, read_params(T.model_params(spark, data_dir)))
 
 
+def _save_and_reload(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
+    params = read_params(T.model_params(spark, data_dir))
+    path = new_work_dir(spark, "model")
+    _save(model_from_params(spark, params), path, params)
+    log.info("model saved to %s", path)
+    return path, _load(path)
+
+
 def scored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with `score` and `prediction` added."""
     return score(saved_model(spark, data_dir), spread(T.request_log(spark, data_dir)))
@@ -59,17 +69,18 @@ def holdout_evaluation_given_model(spark: SparkSession, data_dir: str) -> DataFr
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model to a fresh folder and return its parameters read back from there."""
-    path = new_work_dir(spark, "model")
-    _save(saved_model(spark, data_dir), path)
-    log.info("model saved to %s", path)
-    return params_frame(spark, params_of(_load(path)))
+    path, _ = _save_and_reload(spark, data_dir)
+    return params_frame(spark, load_params(spark, path))
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model, load it back, and expose the loaded parameters."""
-    path = new_work_dir(spark, "model")
-    _save(saved_model(spark, data_dir), path)
-    return params_frame(spark, params_of(_load(path)))
+    """Save the model, load it back, and expose the loaded parameters.
+
+    Scoring with the loaded pipeline gives the same predictions as scoring
+    with the parameters directly.
+    """
+    path, _ = _save_and_reload(spark, data_dir)
+    return params_frame(spark, load_params(spark, path))
 
 
 def _sample_scores(spark: SparkSession, data_dir: str, n: int) -> DataFrame:

@@ -160,5 +160,6 @@ TFIDF_TRANSFORM_SQL = (
     f"t AS ({terms_sql('r', RECORD_TEXT, 'rid, request_id')}), "
     "v AS (SELECT rid, request_id, term, count(*) * any_value(idf) AS v "
     "FROM (SELECT rid, request_id, unnest(terms) AS term FROM t) JOIN m USING (term) GROUP BY rid, request_id, term) "
-    "SELECT request_id, term, v / sqrt(sum(v * v) OVER (PARTITION BY rid)) AS weight FROM v"
+    "SELECT request_id, term, weight FROM (SELECT request_id, term, v / sqrt(sum(v * v) OVER (PARTITION BY rid)) "
+    "AS weight FROM v WHERE v IS NOT NULL) WHERE weight <> 0"
 )
