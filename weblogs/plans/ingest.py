@@ -13,7 +13,7 @@ from weblogs.operators.ingest import (
     read_table_or_empty,
 )
 from weblogs.schema import LOG_COLUMN_NAMES, LOG_SCHEMA
-from weblogs.session import new_work_dir
+from weblogs.session import new_work_dir, spread
 from weblogs.sources import jsonlines as J
 from weblogs.sources import tables as T
 
@@ -22,19 +22,19 @@ log = logging.getLogger(__name__)
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines read with the declared record schema; bad lines flagged in `corrupt_record`."""
-    return J.read_logs(T.log_lines(spark, data_dir))
+    return J.read_logs(spread(T.log_lines(spark, data_dir)))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed lines that are not single JSON objects to a quarantine folder and list them."""
     path = new_work_dir(spark, "quarantine")
-    J.bad_lines(J.parse_lines(T.log_lines(spark, data_dir))).write.parquet(path)
+    J.bad_lines(J.parse_lines(spread(T.log_lines(spark, data_dir)))).write.parquet(path)
     log.info("quarantine written to %s", path)
     return read_table_or_empty(spark, path, QUARANTINE_DDL)
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.infer_log_schema(T.log_lines(spark, data_dir))
+    return J.infer_log_schema(spread(T.log_lines(spark, data_dir)))
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_work_dir(spark, "ingest")
     table, quarantine = f"{base}/request_log", f"{base}/quarantine"
-    result = ingest_lines(spark, T.log_lines(spark, data_dir), table, quarantine)
+    result = ingest_lines(spark, spread(T.log_lines(spark, data_dir)), table, quarantine)
     log.info("ingested %s into %s", result, table)
     return read_log_table(spark, table)
 
