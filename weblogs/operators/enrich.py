@@ -137,3 +137,45 @@ def response_time_stats_by_endpoint_template(logs: DataFrame, endpoints: DataFra
         )
         .orderBy(F.desc("requests"), F.asc_nulls_last("path_template"))
     )
+
+
+def slow_requests_by_endpoint_template(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per path template: requests, those slower than the template's usual maximum, and their share.
+
+    A request is slow when its response time exceeds the template's
+    `normal_max_ms`; rows with no template or no response time are never
+    slow. The NULL template collects unmatched paths.
+    """
+    matched = match_endpoint_templates(logs.select("endpoint", "response_time"), endpoints)
+    slow = F.coalesce(F.col("response_time") > F.col("normal_max_ms"), F.lit(False))
+    return (
+        matched.groupBy("path_template")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(slow).alias("slow_requests"))
+        .withColumn("slow_share", F.bround(F.col("slow_requests") / F.col("requests"), 4))
+        .orderBy(F.desc("slow_requests"), F.asc_nulls_last("path_template"))
+    )
+
+
+def suspicious_share_by_user(
+    logs: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per account name: its current role, requests, requests labelled suspicious and their share.
+
+    Names compare exactly; unknown names keep a NULL role and NULL names form
+    their own group.
+    """
+    per_user = logs.groupBy("user").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("label") == 1).alias("suspicious")
+    )
+    roles = users.select(F.col("user").alias("_u"), F.col("user_role"))
+    joined = per_user.join(maybe_broadcast(roles, max_broadcast_rows), F.col("user") == F.col("_u"), "left")
+    return (
+        joined.select(
+            "user",
+            "user_role",
+            "requests",
+            "suspicious",
+            F.bround(F.col("suspicious") / F.col("requests"), 4).alias("suspicious_share"),
+        )
+        .orderBy(F.desc("suspicious_share"), F.desc("requests"), F.asc_nulls_last("user"))
+    )

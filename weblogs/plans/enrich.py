@@ -42,6 +42,14 @@ def response_time_stats_by_endpoint_template(spark: SparkSession, data_dir: str)
     return E.response_time_stats_by_endpoint_template(T.request_log(spark, data_dir), T.api_endpoints(spark, data_dir))
 
 
+def slow_requests_by_endpoint_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.slow_requests_by_endpoint_template(T.request_log(spark, data_dir), T.api_endpoints(spark, data_dir))
+
+
+def suspicious_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.suspicious_share_by_user(T.request_log(spark, data_dir), T.app_users(spark, data_dir))
+
+
 def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_response_time_quantiles(T.request_log(spark, data_dir), T.api_endpoints(spark, data_dir))
 
@@ -88,3 +96,14 @@ RESPONSE_TIME_STATS_BY_ENDPOINT_TEMPLATE_SQL = (
     "SELECT path_template, CAST(count(*) AS BIGINT) AS requests, round_even(avg(response_time), 2) AS avg, "
     f"min(response_time) AS min, max(response_time) AS max FROM ({_MATCHED_SQL}) GROUP BY 1"
 )
+SLOW_REQUESTS_BY_ENDPOINT_TEMPLATE_SQL = (
+    "SELECT path_template, CAST(count(*) AS BIGINT) AS requests, "
+    "CAST(count_if(coalesce(response_time > normal_max_ms, false)) AS BIGINT) AS slow_requests, "
+    "round_even(count_if(coalesce(response_time > normal_max_ms, false)) / count(*), 4) AS slow_share "
+    f"FROM ({_MATCHED_SQL}) GROUP BY 1"
+)
+SUSPICIOUS_SHARE_BY_USER_SQL = (
+    'SELECT p."user", u.user_role, p.requests, p.suspicious, round_even(p.suspicious / p.requests, 4) AS suspicious_share '
+    'FROM (SELECT "user", CAST(count(*) AS BIGINT) AS requests, CAST(count_if(label = 1) AS BIGINT) AS suspicious '
+    'FROM request_log GROUP BY 1) p LEFT JOIN app_users u ON p."user" = u."user"'
+)
