@@ -104,6 +104,6 @@ SLOW_REQUESTS_BY_ENDPOINT_TEMPLATE_SQL = (
 )
 SUSPICIOUS_SHARE_BY_USER_SQL = (
     'SELECT p."user", u.user_role, p.requests, p.suspicious, round_even(p.suspicious / p.requests, 4) AS suspicious_share '
-    'FROM (SELECT "user", CAST(count(*) AS BIGINT) AS requests, CAST(count_if(label = 1) AS BIGINT) AS suspicious '
+    'FROM (SELECT "user", CAST(count(*) AS BIGINT) AS requests, CAST(count_if(coalesce(label = 1, false)) AS BIGINT) AS suspicious '
     'FROM request_log GROUP BY 1) p LEFT JOIN app_users u ON p."user" = u."user"'
 )

@@ -145,7 +145,8 @@ def _report_sql(scored: str) -> str:
     c = (
         "SELECT count_if(coalesce(label, 0) <> 1 AND prediction = 0) AS n00, "
         "count_if(coalesce(label, 0) <> 1 AND prediction = 1) AS n01, "
-        "count_if(label = 1 AND prediction = 0) AS n10, count_if(label = 1 AND prediction = 1) AS n11 "
+        "count_if(coalesce(label = 1, false) AND prediction = 0) AS n10, "
+        "count_if(coalesce(label = 1, false) AND prediction = 1) AS n11 "
         f"FROM ({scored})"
     )
     div = "CASE WHEN ({1}) = 0 THEN 0.0 ELSE ({0}) / ({1}) END"
@@ -170,7 +171,7 @@ CLASSIFICATION_REPORT_SQL = _report_sql(_SCORED)
 PREDICTION_SUMMARY_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS sample_size, CAST(count_if(prediction = 1) AS BIGINT) AS predicted_suspicious, "
     "CAST(count_if(prediction <> 1) AS BIGINT) AS predicted_normal, "
-    f"CAST(count_if(label = 1) AS BIGINT) AS true_suspicious FROM ({_SCORED})"
+    f"CAST(count_if(coalesce(label = 1, false)) AS BIGINT) AS true_suspicious FROM ({_SCORED})"
 )
 PREDICTION_DISTRIBUTION_SQL = (
     "SELECT c.class, CAST(count(s.prediction) AS BIGINT) AS count FROM (VALUES ('NORMAL', 0), ('SUSPICIOUS', 1)) "

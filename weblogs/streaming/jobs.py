@@ -1,9 +1,11 @@
 """Structured Streaming jobs over landed JSON Lines batches.
 
 The source is a folder where collectors land files of raw lines
-(`batch_id, line_no, received_at, collector, line`). With
-`maxFilesPerTrigger = 1` each micro-batch takes one landed file, in arrival
-(modification-time) order.
+(`batch_id, line_no, received_at, collector, line`), taken in arrival
+(modification-time) order. Jobs whose result does not depend on how
+batches are grouped take up to `files_per_trigger` files per micro-batch;
+the windowed error counts, whose lateness rule is defined per landed batch,
+take exactly one.
 
 A record is delivered again when a batch is replayed or a collector
 retries; each job counts a record once by keeping a 128-bit key of every
@@ -78,6 +80,7 @@ def stream_ingest(
     table: StreamPaths,
     quarantine: StreamPaths,
     available_now: bool = True,
+    files_per_trigger: int = 64,
 ) -> list[StreamingQuery]:
     """Append each new distinct record to the log table and each bad line to the quarantine.
 
@@ -87,7 +90,7 @@ def stream_ingest(
     keep running.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    records = distinct_records(landed_lines(spark, landing_dir))
+    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
     q1 = (
         records.writeStream.format("parquet")
         .option("path", table.output)
@@ -96,7 +99,7 @@ def stream_ingest(
         .trigger(**trigger)
         .start()
     )
-    bad = bad_lines(parse_lines(landed_lines(spark, landing_dir)))
+    bad = bad_lines(parse_lines(landed_lines(spark, landing_dir, files_per_trigger)))
     q2 = (
         bad.writeStream.format("parquet")
         .option("path", quarantine.output)
@@ -125,9 +128,10 @@ def stream_score(
     model: PipelineModel,
     out: StreamPaths,
     available_now: bool = True,
+    files_per_trigger: int = 64,
 ) -> StreamingQuery:
     """Score each newly landed distinct record once; `(request_id, score, prediction)` rows are appended."""
-    records = distinct_records(landed_lines(spark, landing_dir))
+    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
     scored = score(model, records).select("request_id", "score", "prediction")
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (
@@ -171,7 +175,11 @@ def _report_entries() -> Column:
 
 
 def stream_report_counts(
-    spark: SparkSession, landing_dir: str, out: StreamPaths, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    out: StreamPaths,
+    available_now: bool = True,
+    files_per_trigger: int = 64,
 ) -> StreamingQuery:
     """Running `(report, key, count)` for the dashboard's count reports, updated each micro-batch.
 
@@ -180,7 +188,7 @@ def stream_report_counts(
     changed into a folder named after the micro-batch id, so the latest
     value of a key is the one in the highest-numbered folder holding it.
     """
-    records = distinct_records(landed_lines(spark, landing_dir))
+    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
     entries = records.select(F.inline(_report_entries())).drop("keep")
     counts = entries.groupBy("report", "key").agg(F.count(F.lit(1)).alias("count"))
 
