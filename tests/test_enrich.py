@@ -38,6 +38,7 @@ def test_template_matching_rules(spark):
 
 
 def test_unknown_user_keeps_row_with_null_attributes(spark):
+    # Account names and departments made up for the test.
     users = spark.createDataFrame([("ann", "admin", "Ops", False)], "user string, user_role string, department string, is_service boolean")
     logs = spark.createDataFrame([("1", "ann"), ("2", "bob"), ("3", None), ("4", "Ann ")], "request_id string, user string")
     got = {r["request_id"]: r["department"] for r in E.enrich_with_users(logs, users).collect()}
@@ -45,6 +46,7 @@ def test_unknown_user_keeps_row_with_null_attributes(spark):
 
 
 def test_small_lookup_is_broadcast_and_large_one_is_not(spark):
+    # Made up for the test.
     users = spark.createDataFrame([("ann", "admin", "Ops", False)], "user string, user_role string, department string, is_service boolean")
     logs = spark.createDataFrame([("1", "ann")], "request_id string, user string")
     plan = E.enrich_with_users(logs, users)._jdf.queryExecution().optimizedPlan().toString()

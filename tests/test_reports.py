@@ -42,6 +42,7 @@ def test_no_errors_gives_empty_report(spark):
 
 
 def test_top_k_ties_go_to_smaller_address(spark):
+    # Addresses made up for the test.
     rows = [("a", None, "200", f"10.0.0.{i:02d}", 0) for i in range(12)]
     got = [r["ip_address"] for r in R.top_ips(spark.createDataFrame(rows, LOG_DDL)).collect()]
     assert got == [f"10.0.0.{i:02d}" for i in range(10)]
