@@ -138,3 +138,20 @@ def test_schema_inference_on_landed_lines(spark, small_dir):
     lines = [r["line"] for r in spark.read.parquet(f"{small_dir}/log_lines.parquet").collect()]
     got = {r["column_name"]: r["data_type"] for r in P.infer_log_schema(spark, small_dir).collect()}
     assert got == python_schema(lines)
+
+
+def test_json_lines_round_trip(spark, small_dir, tmp_path):
+    logs = spark.read.parquet(f"{small_dir}/request_log.parquet")
+    P.write_logs(logs, str(tmp_path / "json"))
+    back = J.read_json_lines(spark, str(tmp_path / "json"))
+    assert back.filter("corrupt_record IS NOT NULL").count() == 0
+    assert rows_of(back.drop("corrupt_record")) == rows_of(logs)
+
+
+def test_json_lines_reader_flags_bad_lines(spark, tmp_path):
+    path = tmp_path / "landed.jsonl"
+    path.write_text("\n".join(ODD_LINES) + "\n", encoding="utf-8")
+    got = J.read_json_lines(spark, str(path)).collect()
+    kinds = [python_kind(x) for x in ODD_LINES]
+    assert len(got) == sum(k != "blank" for k in kinds)
+    assert sum(r["corrupt_record"] is not None for r in got) == sum(k in ("malformed", "not_object") for k in kinds)
