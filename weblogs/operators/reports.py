@@ -232,7 +232,14 @@ def report_suite(df: DataFrame, k: int = 10, with_rank: bool = False) -> DataFra
         .withColumn("rank", F.row_number().over(by_count))
         .filter(F.col("rank") <= k)
     )
-    rest = out.filter(~F.col("report").isin(top_names))
+    # The total is a global aggregate over the aggregated rows, so it is one
+    # row even for empty input (a grouping set over no rows emits nothing).
+    total = out.filter(F.col("report") == "total_logs").agg(
+        F.lit("total_logs").alias("report"),
+        F.lit(None).cast("string").alias("key"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"),
+    )
+    rest = out.filter(~F.col("report").isin(top_names + ["total_logs"])).unionByName(total)
     if not with_rank:
         return rest.unionByName(tops.drop("rank"))
     by_hour = F.row_number().over(

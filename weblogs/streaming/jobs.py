@@ -249,9 +249,16 @@ def stream_error_counts_by_window(
     )
     records = records.filter(F.col("event_time").isNotNull())
 
+    # The largest event time so far, carried from one micro-batch to the next.
+    # After a restart or a replay it is rebuilt once from the stored marks.
+    known: dict[str, object] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        marks = _read_epochs(spark, f"{out.output}/marks", "max_event_time timestamp_ntz")
-        earlier = marks.filter(F.col("epoch") < batch_id).agg(F.max("max_event_time")).first()[0]
+        if known.get("epoch") == batch_id - 1:
+            earlier = known["max"]
+        else:
+            marks = _read_epochs(spark, f"{out.output}/marks", "max_event_time timestamp_ntz")
+            earlier = marks.filter(F.col("epoch") < batch_id).agg(F.max("max_event_time")).first()[0]
         batch = batch.cache()
         try:
             if earlier is None:
@@ -277,9 +284,12 @@ def stream_error_counts_by_window(
             flagged.filter("late").groupBy("status_code").agg(F.count(F.lit(1)).alias("late_records")).write.mode(
                 "overwrite"
             ).parquet(f"{out.output}/late/epoch={batch_id}")
-            batch.agg(F.max("event_time").alias("max_event_time")).write.mode("overwrite").parquet(
+            batch_max = batch.agg(F.max("event_time")).first()[0]
+            spark.createDataFrame([(batch_max,)], "max_event_time timestamp_ntz").write.mode("overwrite").parquet(
                 f"{out.output}/marks/epoch={batch_id}"
             )
+            candidates = [t for t in (earlier, batch_max) if t is not None]
+            known["epoch"], known["max"] = batch_id, (max(candidates) if candidates else None)
         finally:
             batch.unpersist()
 
