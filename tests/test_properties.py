@@ -60,3 +60,38 @@ def test_error_rows_never_lose_columns(spark, small_dir):
     errors = R.filter_errors(logs)
     assert errors.columns == logs.columns
     assert errors.filter(~(F.col("status_code").startswith("4") | F.col("status_code").startswith("5"))).count() == 0
+
+
+# Made up for the test: request ids that repeat (client retries) and labels with NULLs.
+split_rows = st.lists(
+    st.tuples(st.sampled_from(["r1", "r2", "r3", "r4", "r5", "r6"]), st.sampled_from([0, 1, None]), st.integers(0, 3)),
+    max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(split_rows, st.integers(min_value=1, max_value=8))
+def test_split_sizes_are_exact_for_any_input(spark, rows, max_bucket_rows):
+    from weblogs.operators.sampling import stratified_split
+
+    df = spark.createDataFrame(rows, "request_id string, label bigint, x int")
+    got = stratified_split(df, max_bucket_rows=max_bucket_rows, digits_per_level=1).collect()
+    assert len(got) == len(rows)
+    for c in (0, 1):
+        members = [r for r in got if (r["label"] == 1) == (c == 1)]
+        assert sum(r["is_test"] for r in members) == int(0.2 * len(members) + 0.5)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["2026-11-01 01:00:00", "2026-11-02 02:00:00", "bad"]),
+                          st.integers(0, 60)), max_size=80))
+def test_distinct_addresses_are_exact_for_small_groups(spark, rows):
+    from weblogs.operators.approx import approx_distinct_ips_by_date
+
+    df = spark.createDataFrame([(t, f"10.1.0.{i}") for t, i in rows], "timestamp string, ip_address string")
+    got = {str(r["date"]): r["distinct_ips"] for r in approx_distinct_ips_by_date(df).collect()}
+    expect: dict[str, set] = {}
+    for t, i in rows:
+        key = t[:10] if t != "bad" else "None"
+        expect.setdefault(key, set()).add(i)
+    assert got == {k: float(len(v)) for k, v in expect.items()}
