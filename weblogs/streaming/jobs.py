@@ -240,9 +240,10 @@ def stream_error_counts_by_window(
     earlier micro-batches minus `lateness`; a record of the batch with an
     earlier event time is late. Late records are counted in a side output
     instead. Records are deduplicated first; records without a usable event
-    time are dropped. Each micro-batch writes its on-time counts, late
-    counts and largest event time into folders named after its id, so a
-    replayed micro-batch replaces exactly its own output.
+    time are dropped. Each micro-batch writes its counts (on-time errors per
+    window, late records per status) and its largest event time into
+    folders named after its id, so a replayed micro-batch replaces exactly
+    its own output.
     """
     records = distinct_records(landed_lines(spark, landing_dir)).select(
         event_time("timestamp").alias("event_time"), "status_code"
@@ -267,23 +268,20 @@ def stream_error_counts_by_window(
                 bound = F.lit(str(earlier)).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
                 late = F.col("event_time") < bound
             flagged = batch.withColumn("late", late)
-            errors = flagged.filter(is_error("status_code"))
             win = F.window("event_time", window)
-            on_time = (
-                errors.filter(~F.col("late"))
-                .groupBy(win.alias("w"), "status_code")
-                .agg(F.count(F.lit(1)).alias("count"))
-                .select(
-                    F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            # On-time error counts per window and late-record counts per status
+            # code go into one output per micro-batch, told apart by `late`.
+            counts = (
+                flagged.filter(F.col("late") | F.coalesce(is_error("status_code"), F.lit(False)))
+                .groupBy(
+                    "late",
+                    F.when(~F.col("late"), win.start).cast("timestamp_ntz").alias("window_start"),
+                    F.when(~F.col("late"), win.end).cast("timestamp_ntz").alias("window_end"),
                     "status_code",
-                    "count",
                 )
+                .agg(F.count(F.lit(1)).alias("count"))
             )
-            on_time.write.mode("overwrite").parquet(f"{out.output}/counts/epoch={batch_id}")
-            flagged.filter("late").groupBy("status_code").agg(F.count(F.lit(1)).alias("late_records")).write.mode(
-                "overwrite"
-            ).parquet(f"{out.output}/late/epoch={batch_id}")
+            counts.write.mode("overwrite").parquet(f"{out.output}/counts/epoch={batch_id}")
             batch_max = batch.agg(F.max("event_time")).first()[0]
             spark.createDataFrame([(batch_max,)], "max_event_time timestamp_ntz").write.mode("overwrite").parquet(
                 f"{out.output}/marks/epoch={batch_id}"
@@ -309,12 +307,22 @@ def stream_error_counts_by_window(
 def read_error_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final error counts per window and status code, summed over micro-batches."""
     parts = _read_epochs(
-        spark, f"{out_dir}/counts", "window_start timestamp_ntz, window_end timestamp_ntz, status_code string, count bigint"
+        spark,
+        f"{out_dir}/counts",
+        "late boolean, window_start timestamp_ntz, window_end timestamp_ntz, status_code string, count bigint",
+    )
+    return (
+        parts.filter(~F.col("late"))
+        .groupBy("window_start", "window_end", "status_code")
+        .agg(F.sum("count").cast("long").alias("count"))
     )
-    return parts.groupBy("window_start", "window_end", "status_code").agg(F.sum("count").cast("long").alias("count"))
 
 
 def read_late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The side output: late error and non-error records per status code."""
-    parts = _read_epochs(spark, f"{out_dir}/late", "status_code string, late_records bigint")
-    return parts.groupBy("status_code").agg(F.sum("late_records").cast("long").alias("late_records"))
+    """The side output: late records (errors or not) per status code."""
+    parts = _read_epochs(
+        spark,
+        f"{out_dir}/counts",
+        "late boolean, window_start timestamp_ntz, window_end timestamp_ntz, status_code string, count bigint",
+    )
+    return parts.filter(F.col("late")).groupBy("status_code").agg(F.sum("count").cast("long").alias("late_records"))
