@@ -13,7 +13,7 @@ from weblogs.plans import enrich as P
 JOBS = [
     "enrich_with_users", "requests_by_department", "enrich_with_endpoint_templates", "enrich_with_pattern_actions",
     "error_frequency_by_endpoint_template", "response_time_stats_by_endpoint_template",
-    "slow_requests_by_endpoint_template", "suspicious_share_by_user",
+    "slow_requests_by_endpoint_template", "suspicious_share_by_user", "requests_by_endpoint_template_and_hour",
 ]
 
 

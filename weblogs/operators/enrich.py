@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblogs.functions.columns import hour_of_day
 from weblogs.session import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 
 
@@ -179,3 +180,18 @@ def suspicious_share_by_user(
         )
         .orderBy(F.desc("suspicious_share"), F.desc("requests"), F.asc_nulls_last("user"))
     )
+
+
+def requests_by_endpoint_template_and_hour(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Requests per (path template, hour of day), to find peaks per API route.
+
+    Unmatched paths form the NULL template and malformed timestamps the NULL hour.
+    """
+    matched = match_endpoint_templates(
+        logs.select("endpoint", hour_of_day("timestamp").alias("hour")), endpoints
+    )
+    return (
+        matched.groupBy("path_template", "hour")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .orderBy(F.asc_nulls_last("path_template"), F.asc_nulls_first("hour"))
+    )

@@ -46,6 +46,10 @@ def slow_requests_by_endpoint_template(spark: SparkSession, data_dir: str) -> Da
     return E.slow_requests_by_endpoint_template(T.request_log(spark, data_dir), T.api_endpoints(spark, data_dir))
 
 
+def requests_by_endpoint_template_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.requests_by_endpoint_template_and_hour(T.request_log(spark, data_dir), T.api_endpoints(spark, data_dir))
+
+
 def suspicious_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.suspicious_share_by_user(T.request_log(spark, data_dir), T.app_users(spark, data_dir))
 
@@ -107,3 +111,9 @@ SUSPICIOUS_SHARE_BY_USER_SQL = (
     'FROM (SELECT "user", CAST(count(*) AS BIGINT) AS requests, CAST(count_if(coalesce(label = 1, false)) AS BIGINT) AS suspicious '
     'FROM request_log GROUP BY 1) p LEFT JOIN app_users u ON p."user" = u."user"'
 )
+REQUESTS_BY_ENDPOINT_TEMPLATE_AND_HOUR_SQL = (
+    "SELECT path_template, CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN CAST(hour(try_strptime(\"timestamp\", '%Y-%m-%d %H:%M:%S')) AS INTEGER) END AS hour, "
+    f"CAST(count(*) AS BIGINT) AS count FROM ({_MATCHED_SQL}) GROUP BY 1, 2"
+)
