@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder.
+
+Writing a table and reading it back cuts a job's lineage: a lost executor
+then costs the running stage only, and the next plan knows the table's size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from weblogs.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet below the shared folder, and read again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
