@@ -8,10 +8,12 @@ files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, near_duplicates, quality_rules
+from weblogs.llm import decontamination, mixing, near_duplicates, packing, quality_rules
 from weblogs.sources.tables import read_table
 
 
@@ -46,3 +48,19 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, and its source's target."""
+    taken = mixing.with_taken(read_table(spark, data_dir, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "quota")
+
+
+def vocabulary() -> dict[bytes, int]:
+    """The byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
+    return packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, packed into rows for training."""
+    return packing.packed(read_table(spark, data_dir, "documents"), vocabulary())
