@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, jobs, mixing, near_duplicates, packing, quality_rules
+from weblogs.llm import decontamination, features, jobs, mixing, near_duplicates, packing, quality_rules
 from weblogs.llm.storage import stored
 from weblogs.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject. The classifier learns from the labelled documents among `docs`."""
-    known = quality_rules.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "quality")
+    known = features.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "quality")
     scored = quality_rules.with_quality(docs, quality_rules.fit_quality(known), prefix="rules_")
     return scored.filter("rules_kept").select(*docs.columns)
 

@@ -1,9 +1,9 @@
 """Hashed n-gram features of whole texts, and linear scores over them.
 
-A text is described by two profiles: how often each hashed byte n-gram
-(2 and 4 bytes) occurs, and how often each hashed word and word pair does.
-Each profile sums to 1, so long and short texts are comparable. A linear
-score is then a bias plus the mean weight of the text's n-grams, which needs
+A text is described by three profiles: how often each hashed byte n-gram
+(2 and 4 bytes) occurs, how often each hashed word and word pair does, and
+which share of the words are repeats. Each profile sums to 1, so long and
+short texts are comparable. A linear score is then a bias plus the mean weight of the text's n-grams, which needs
 no counting: gather the weights and average them.
 """
 
@@ -20,6 +20,10 @@ from weblogs.llm.bytetext import NOT_SPACE, SpanHasher, combine, runs, texts
 
 BITS = 16
 SIZE = 1 << BITS
+# One weight for each n-gram bucket, each word bucket, and each tenth of repeats.
+WEIGHTS = 2 * SIZE + 11
+# Labelled rows that a classifier is fitted on, at most.
+SAMPLE_ROWS = 2400
 _FIELD = np.uint32(0x9E3779B1)
 
 
@@ -45,6 +49,7 @@ def profiles(data: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
     return [
         np.concatenate([byte_grams(data, 2), byte_grams(data, 4)]),
         np.concatenate([words >> shift, combine(words, 2) >> shift]).astype(np.uint32) + np.uint32(SIZE),
+        np.array([2 * SIZE + 10 - 10 * len(np.unique(words)) // len(words)] if len(words) else [], dtype=np.uint32),
     ]
 
 
@@ -66,7 +71,7 @@ class Examples:
     def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], min_rows: int = 8):
         row = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
         buckets = np.concatenate([b for b, _ in rows])
-        common = np.bincount(buckets, minlength=2 * SIZE) >= min_rows
+        common = np.bincount(buckets, minlength=WEIGHTS) >= min_rows
         keep = common[buckets]
         self.used = np.flatnonzero(common)
         self.column = (np.cumsum(common) - 1)[buckets[keep]]
@@ -94,7 +99,7 @@ class Examples:
             second = 0.99 * second + 0.01 * gradient * gradient
             size = rate * (1.0 - step / (steps + 1))
             theta -= size * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-10)
-        weights = np.zeros(2 * SIZE, dtype=np.float32)
+        weights = np.zeros(WEIGHTS, dtype=np.float32)
         weights[self.used] = theta[:-1]
         return weights, float(theta[-1])
 
@@ -130,6 +135,17 @@ def sampled_profiles(marked: DataFrame, limit: int, seed: int = 0) -> tuple[np.n
     return marks[order], [rows[i] for i in order]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 2 * SAMPLE_ROWS) -> DataFrame:
+    """`(text, mark)` of documents that `labels` marks in column `label`, from at most `max_rows` labels.
+
+    The labels are drawn by a hash of their id, which leaves a small table to
+    look documents up in; no text is moved.
+    """
+    marks = labels.select("doc_id", F.col(label).alias("mark")).filter("doc_id is not null and mark is not null").distinct()
+    drawn = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "mark").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "mark")
+
+
 def _lists(table: pa.Table, name: str) -> list[np.ndarray]:
     column = table.column(name).combine_chunks()
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, mixing, near_duplicates, packing, quality_rules
+from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules
 from weblogs.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def held_out() -> Column:
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    known = quality_rules.labelled_texts(docs.filter(~held_out()), read_table(spark, data_dir, "labels"), "quality")
+    known = features.labelled_texts(docs, read_table(spark, data_dir, "labels").filter(~held_out()), "quality")
     scored = quality_rules.with_quality(docs, quality_rules.fit_quality(known))
     return scored.select("doc_id", *quality_rules.FIELDS, "base_failed", "kept", "probability")
 
@@ -64,3 +64,19 @@ def vocabulary() -> dict[bytes, int]:
 def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, packed into rows for training."""
     return packing.packed(read_table(spark, data_dir, "documents"), vocabulary())
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good text, learned from good examples and the corpus itself."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, data_dir, "labels").filter(~held_out() & (F.col("quality") == 1))
+    samples = positive_unlabelled.good_and_unlabelled(docs.filter(~held_out()), good)
+    scored = positive_unlabelled.with_score(docs, *positive_unlabelled.fit_positive_unlabelled(samples))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.with_language(docs, *language.fit_languages(docs.filter(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

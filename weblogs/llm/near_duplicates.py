@@ -100,11 +100,18 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """Rows of `(key, node)` whose key occurs more than once, with its `size`."""
+    sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    return stored(entries.join(sizes, "key"), "buckets")
+
+
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs `(a, b)` of classes that share a bucket and are close enough in size to be linked."""
-    entries = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = stored(entries.join(sizes, "key"), "buckets")
+    coarse = _shared(classes.select("node", F.explode(F.slice("keys", 1, BANDS)).alias("key")))
+    crowded = coarse.filter(F.col("size") > SMALL_BUCKET).select("node").distinct()
+    fine = _shared(classes.join(crowded, "node").select("node", F.explode(F.slice("keys", BANDS + 1, BANDS)).alias("key")))
+    shared = coarse.unionByName(fine).join(classes.select("node", "n_shingles"), "node")
     small, large = shared.filter(F.col("size") <= SMALL_BUCKET), shared.filter(F.col("size") > SMALL_BUCKET)
     reach = large.groupBy("node").agg(F.sum("size").alias("reach"))
     hubs = large.join(reach, "node").groupBy("key").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("reach", "node")).alias("hub"))
@@ -126,10 +133,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by at least `percent` of their union."""
+    """The pairs whose full shingle sets overlap by at least `percent` of their union.
+
+    The table of classes to look up grows with the corpus, so it is joined by
+    a shuffle at any size and never sent to every task.
+    """
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     involved = stored(involved.join(classes.select("node", "text_key"), "node"), "involved")
-    found = docs.select("text", F.xxhash64("text").alias("text_key")).join(involved, "text_key").dropDuplicates(["node"])
+    found = docs.select("text", F.xxhash64("text").alias("text_key")).join(involved.hint("merge"), "text_key").dropDuplicates(["node"])
     sets = stored(found.select("node", "text").mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingles")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
@@ -201,8 +212,10 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents without words all stay. Of rows that repeat id and text, one stays.
     """
     groups = stored(with_groups(docs, percent), "groups")
-    chosen = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    blank = keyed.filter(~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)))
-    stay = keyed.alias("d").join(chosen.alias("c"), F.expr("d._key = c.text_key and d.doc_id <=> c.doc_id")).select("d.*")
-    return stay.dropDuplicates(["_key", "doc_id"]).unionByName(blank).drop("_key")
+    first = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
+    row = [F.xxhash64("doc_id", "_text").alias("_a"), F.xxhash64("_text", "doc_id").alias("_b")]
+    chosen = first.withColumnRenamed("text_key", "_text").select(*row)
+    keyed = docs.withColumn("_text", F.xxhash64("text")).select("*", *row)
+    has_word = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    stay = keyed.filter(has_word).join(chosen.hint("merge"), ["_a", "_b"]).dropDuplicates(["_a", "_b"])
+    return stay.select(*docs.columns).unionByName(keyed.filter(~has_word).select(*docs.columns))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weblogs.llm.bytetext import NOT_SPACE, SpanHasher, byte_set, combine, runs, texts
-from weblogs.llm.features import Examples, linear_score, sampled_profiles, sigmoid
+from weblogs.llm.features import SAMPLE_ROWS, WEIGHTS, Examples, linear_score, sampled_profiles, sigmoid
 
 SYMBOLS = byte_set(b"#*$%&|<>")
 FIELDS = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint", "n_repeat_words": "bigint"}
@@ -72,7 +72,7 @@ def statistics(data: np.ndarray) -> tuple[tuple[int, int, int, int, int], np.nda
     return (len(starts), characters, symbols, len(lines) - len(np.unique(lines)), int(covered.sum())), words
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 2400, seed: int = 0) -> QualityModel:
+def fit_quality(labelled: DataFrame, max_rows: int = SAMPLE_ROWS, seed: int = 0) -> QualityModel:
     """Train on `(text, mark)` rows, mark 1 for good and 0 for bad texts.
 
     At most `max_rows` rows are used, chosen by a seeded hash. Every fourth is
@@ -83,7 +83,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = 2400, seed: int = 0) -> Qua
     marks, rows = sampled_profiles(known, max_rows, seed)
     if len(set(marks.tolist())) < 2:
         share = float(marks.mean()) if len(marks) else 1.0
-        return QualityModel(np.zeros(1 << 17, np.float32), 0.0, 0.0, 20.0 * (2.0 * share - 1.0))
+        return QualityModel(np.zeros(WEIGHTS, np.float32), 0.0, 0.0, 20.0 * (2.0 * share - 1.0))
     held = np.arange(len(rows)) % 4 == 3
     learn = [r for r, h in zip(rows, held) if not h]
     good = marks[~held].astype(float)
@@ -143,9 +143,3 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5, p
 def base_failed(n_words: Column, n_repeat_words: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     """True for texts too short, or made mostly of repeated phrases."""
     return (n_words < min_words) | (F.lit(100) * n_repeat_words > F.lit(max_repeat_percent) * n_words)
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """`(text, mark)` of the documents that `labels` marks in column `label`."""
-    marks = labels.select(F.col("doc_id"), F.col(label).alias("mark")).filter(F.col("mark").isNotNull())
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "mark")
