@@ -81,13 +81,20 @@ class Examples:
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return bias + np.bincount(self.row, weights[self.column] * self.values, minlength=self.count)
 
-    def fit(self, slope: Callable[[np.ndarray], np.ndarray], l2: float = 1e-7, steps: int = 60, rate: float = 6.0):
-        """Minimise a loss of the scores by Adam over all examples at once.
+    def fit(
+        self,
+        slope: Callable[[np.ndarray], np.ndarray],
+        start: tuple[np.ndarray, float] | None = None,
+        l2: float = 1e-5,
+        steps: int = 60,
+        rate: float = 1.0,
+    ) -> tuple[np.ndarray, float]:
+        """Minimise a loss of the scores by Adam over all examples at once, from `start` or from zero.
 
         `slope` returns the loss's derivative by each example's score.
         Returns the full weight table and the bias.
         """
-        theta = np.zeros(len(self.used) + 1)
+        theta = np.zeros(len(self.used) + 1) if start is None else np.append(start[0][self.used], start[1]).astype(float)
         first, second = np.zeros_like(theta), np.zeros_like(theta)
         for step in range(1, steps + 1):
             by_score = slope(self.scores(theta[:-1], theta[-1]))

@@ -13,7 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules
+from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, warc
+from weblogs.llm import shards as sharding
+from weblogs.llm.storage import stored
+from weblogs.session import new_work_dir
 from weblogs.sources.tables import read_table
 
 
@@ -80,3 +83,24 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     found = language.with_language(docs, *language.fit_languages(docs.filter(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and describe each capture."""
+    path = new_work_dir(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    found = warc.captures(stored(warc.read_records(spark, path).drop("payload"), "records"))
+    return found.select(
+        "metadata.page_id",
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        F.col("original").alias("refers_to"),
+        "response.uri",
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 64) -> DataFrame:
+    """Write the documents to shards, and say where each one went."""
+    names = [f"{i:05d}" for i in range(shards)]
+    return sharding.sharded(read_table(spark, data_dir, "documents"), "doc_id", names).select("doc_id", "slot", "shard")

@@ -5,7 +5,8 @@ the risk of calling bad text good is the unlabelled text's risk less the good
 text's part of it. That difference cannot be negative; once the sample's is,
 the fit has gone too far, and the step is turned back (the non-negative
 estimator). The mixture's share of good text, the class prior, is estimated
-first.
+first. A last scale and shift, fitted on the same risk, turn scores into
+probabilities.
 
 Null and empty texts have no n-grams and get the score of the bias alone.
 """
@@ -50,8 +51,8 @@ def fit_positive_unlabelled(samples: DataFrame, max_rows: int = 2 * SAMPLE_ROWS,
         return np.zeros(WEIGHTS, np.float32), 0.0
     held = np.arange(len(rows)) % 4 == 3
     side = np.where(good, 1.0 / good.sum(), 1.0 / (~good).sum())[~held]
-    weights, bias = Examples([r for r, h in zip(rows, held) if not h]).fit(lambda s: side * (sigmoid(s) - good[~held]))
-    scores = np.array([bias + float(weights[b] @ v) for b, v in rows])
+    model = Examples([r for r, h in zip(rows, held) if not h]).fit(lambda s: side * (sigmoid(s) - good[~held]))
+    scores = np.array([model[1] + float(model[0][b] @ v) for b, v in rows])
     prior = class_prior(scores[held & good], scores[held & ~good])
 
     def slope(s: np.ndarray) -> np.ndarray:
@@ -63,7 +64,28 @@ def fit_positive_unlabelled(samples: DataFrame, max_rows: int = 2 * SAMPLE_ROWS,
             return -bad
         return bad + np.where(good, prior * (as_good - 1.0) / good.sum(), 0.0)
 
-    return Examples(rows).fit(slope)
+    weights, bias = Examples(rows).fit(slope, start=model, steps=40, rate=0.1)
+    scores = np.array([bias + float(weights[b] @ v) for b, v in rows])
+    scale, shift = calibrate(scores[good], scores[~good], prior)
+    return weights * np.float32(scale), bias * scale + shift
+
+
+def calibrate(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 100) -> tuple[float, float]:
+    """Scale and shift that make the sigmoid of a score the probability of a good text.
+
+    With the logistic loss the risk is the mixture's mean softplus less
+    `prior` times the good texts' mean score, which is convex; Newton's method
+    finds its minimum. A small penalty keeps separable scores finite.
+    """
+    x = np.stack([mixed, np.ones(len(mixed))], axis=1)
+    theta = np.array([1.0, 0.0])
+    for _ in range(steps):
+        p = sigmoid(x @ theta)
+        slope = x.T @ p / len(x) - prior * np.array([good.mean(), 1.0]) + 1e-5 * theta
+        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-5 * np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        theta -= step / max(1.0, float(np.abs(step).max()))
+    return max(float(theta[0]), 1e-3), float(theta[1])
 
 
 def with_score(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
