@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, warc
+from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
 from weblogs.llm import shards as sharding
 from weblogs.llm.storage import stored
 from weblogs.session import new_work_dir
@@ -104,3 +104,12 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 64) -> Dat
     """Write the documents to shards, and say where each one went."""
     names = [f"{i:05d}" for i in range(shards)]
     return sharding.sharded(read_table(spark, data_dir, "documents"), "doc_id", names).select("doc_id", "slot", "shard")
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages found elsewhere, and a digest of what is left."""
+    found = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
