@@ -187,10 +187,11 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One row per document: `doc_id, text_key, n_shingles, set_a, set_b, component_id`.
+    """One row per document: `doc_id, text_key, n_shingles, set_a, set_b, component_id, root`.
 
     `component_id` is the smallest id of the document's group, itself
-    included. Equal texts have equal `text_key`.
+    included, and `root` the group's own number, null without shingles. Equal
+    texts have equal `text_key`.
     """
     sketched = stored(sketches(docs), "sketches")
     some = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -201,7 +202,7 @@ def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     named = classes.select("set_a", "set_b", "node", "doc_id").join(roots.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = named.join(names, "root").select("set_a", "set_b", "component_id")
+    groups = named.join(names, "root").select("set_a", "set_b", "component_id", "root")
     found = sketched.drop("keys").join(groups, ["set_a", "set_b"], "left")
     return found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
 
@@ -212,7 +213,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents without words all stay. Of rows that repeat id and text, one stays.
     """
     groups = stored(with_groups(docs, percent), "groups")
-    first = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
+    first = groups.filter("n_shingles > 0 and doc_id <=> component_id").groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key"))
     row = [F.xxhash64("doc_id", "_text").alias("_a"), F.xxhash64("_text", "doc_id").alias("_b")]
     chosen = first.withColumnRenamed("text_key", "_text").select(*row)
     keyed = docs.withColumn("_text", F.xxhash64("text")).select("*", *row)

@@ -75,17 +75,21 @@ def calibrate(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 10
 
     With the logistic loss the risk is the mixture's mean softplus less
     `prior` times the good texts' mean score, which is convex; Newton's method
-    finds its minimum. A small penalty keeps separable scores finite.
+    finds its minimum on standardised scores. A small penalty keeps separable
+    scores finite.
     """
+    middle, spread = mixed.mean(), max(float(mixed.std()), 1e-9)
+    good, mixed = (good - middle) / spread, (mixed - middle) / spread
     x = np.stack([mixed, np.ones(len(mixed))], axis=1)
     theta = np.array([1.0, 0.0])
     for _ in range(steps):
         p = sigmoid(x @ theta)
-        slope = x.T @ p / len(x) - prior * np.array([good.mean(), 1.0]) + 1e-5 * theta
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-5 * np.eye(2)
+        slope = x.T @ p / len(x) - prior * np.array([good.mean(), 1.0]) + 1e-3 * theta
+        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(2)
         step = np.linalg.solve(curve, slope)
         theta -= step / max(1.0, float(np.abs(step).max()))
-    return max(float(theta[0]), 1e-3), float(theta[1])
+    scale = max(float(theta[0]), 1e-3) / spread
+    return scale, float(theta[1]) - scale * middle
 
 
 def with_score(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
