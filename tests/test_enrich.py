@@ -45,14 +45,18 @@ def test_unknown_user_keeps_row_with_null_attributes(spark):
     assert got == {"1": "Ops", "2": None, "3": None, "4": None}
 
 
-def test_small_lookup_is_broadcast_and_large_one_is_not(spark):
-    # Made up for the test.
-    users = spark.createDataFrame([("ann", "admin", "Ops", False)], "user string, user_role string, department string, is_service boolean")
-    logs = spark.createDataFrame([("1", "ann")], "request_id string, user string")
-    plan = E.enrich_with_users(logs, users)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan.lower()
-    plan = E.enrich_with_users(logs, users, max_broadcast_rows=0)._jdf.queryExecution().optimizedPlan().toString()
-    assert "strategy=broadcast" not in plan.lower()
+def test_small_lookup_is_broadcast_and_large_one_is_not(spark, small_dir):
+    logs, users = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("request_log", "app_users"))
+
+    def plan() -> str:
+        return E.enrich_with_users(logs, users)._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        assert "SortMergeJoin" in plan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_quantiles_are_within_rank_bounds(spark, small_dir):

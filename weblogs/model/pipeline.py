@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblogs.functions.text import record_text_sql, tokenize_sql, with_bigrams_sql
+from weblogs.schema import REQUEST_FIELDS
 
 TOKENS = "tokens_"
 KEPT = "kept_tokens_"
@@ -48,9 +49,6 @@ PROB = "probability_"
 PRED = "lr_prediction_"
 WORK_COLUMNS = [TOKENS, KEPT, TERMS, COUNTS, WEIGHTED, FEATURES, RAW, PROB, PRED]
 
-# Largest model, in parameter rows, that is read onto the driver.
-MAX_MODEL_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class ModelParams:
@@ -150,16 +148,13 @@ def model_from_params(
     )
 
 
-def read_params(table: DataFrame, max_rows: int = MAX_MODEL_ROWS) -> ModelParams:
+def read_params(table: DataFrame) -> ModelParams:
     """Read a parameter table `(term, kind, idf, weight)` onto the driver.
 
     `kind` is `term` (vocabulary entry with idf and weight), `stop_word` or
-    `intercept` (one row, weight only). Repeated rows are copies. The table
-    is read only when it has at most `max_rows` rows.
+    `intercept` (one row, weight only). Repeated rows are copies.
     """
-    rows = table.select("term", "kind", "idf", "weight").distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"model has more than {max_rows} parameter rows")
+    rows = table.select("term", "kind", "idf", "weight").distinct().collect()
     stops = sorted({r["term"] for r in rows if r["kind"] == "stop_word" and r["term"] is not None})
     terms = sorted(
         ((r["term"], r["idf"], r["weight"]) for r in rows if r["kind"] == "term" and r["term"] is not None),
@@ -205,8 +200,10 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add `score` (intercept + weights . features) and `prediction` (1 when score > 0).
 
     Every input column is kept; the pipeline's working columns are dropped.
+    Request fields that `df` lacks count as NULL and are not added.
     """
-    out = model.transform(df)
+    absent = {c: F.lit(None).cast("string") for c in REQUEST_FIELDS if c not in df.columns}
+    out = model.transform(df.withColumns(absent)).drop(*absent)
     out = out.withColumn("score", vector_to_array(F.col(RAW))[1]).withColumn(
         "prediction", (F.col("score") > 0).cast("int")
     )

@@ -41,12 +41,13 @@ def approx_distinct_ips_by_date(logs: DataFrame, lg_config_k: int = 14) -> DataF
 
     An HLL sketch per date is merged across tasks; with `lg_config_k = 14` the
     relative standard error is under 1%. Small groups stay in the sketch's
-    exact list and set modes, so they come out exact.
+    exact list and set modes, so they come out exact. Sketches skip empty
+    strings, so each address goes in behind a fixed character.
     """
     return (
         logs.select(log_date("timestamp").alias("date"), "ip_address")
         .groupBy("date")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", lg_config_k)).cast("double").alias("distinct_ips"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "ip_address"), lg_config_k)).cast("double").alias("distinct_ips"))
         .orderBy(F.asc_nulls_first("date"))
     )
 

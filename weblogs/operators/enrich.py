@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblogs.functions.columns import hour_of_day
-from weblogs.session import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 
 
-def enrich_with_users(
-    logs: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def enrich_with_users(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Attach the account's current role, department and service flag.
 
     Names match exactly (case and spaces matter). The role and department
@@ -31,7 +28,7 @@ def enrich_with_users(
         F.col("department").alias("_dept"),
         F.col("is_service").alias("_svc"),
     )
-    joined = logs.join(maybe_broadcast(lookup, max_broadcast_rows), F.col("user") == F.col("_u"), "left")
+    joined = logs.join(lookup, F.col("user") == F.col("_u"), "left")
     return (
         joined.drop("user_role", "department", "is_service", "_u")
         .withColumnRenamed("_role", "user_role")
@@ -40,11 +37,9 @@ def enrich_with_users(
     )
 
 
-def requests_by_department(
-    logs: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def requests_by_department(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Rows per department of the requesting account, taken from the user lookup."""
-    enriched = enrich_with_users(logs.select("user"), users, max_broadcast_rows)
+    enriched = enrich_with_users(logs.select("user"), users)
     return (
         enriched.groupBy("department")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -80,9 +75,7 @@ def templates_lookup(endpoints: DataFrame) -> DataFrame:
     )
 
 
-def match_endpoint_templates(
-    logs: DataFrame, endpoints: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def match_endpoint_templates(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Add `path_template`, `template_method`, `normal_min_ms` and `normal_max_ms`.
 
     A path matches a template when, cut before its first `?`, it equals the
@@ -91,7 +84,7 @@ def match_endpoint_templates(
     expression check, so no row is ever paired with every template. Rows with
     no matching template, or a NULL endpoint, get NULLs.
     """
-    lookup = maybe_broadcast(templates_lookup(endpoints), max_broadcast_rows)
+    lookup = templates_lookup(endpoints)
     with_key = logs.withColumn("_path", request_path("endpoint")).withColumn("_pkey", _shape_key(F.col("_path")))
     joined = with_key.join(
         lookup,
@@ -101,13 +94,11 @@ def match_endpoint_templates(
     return joined.withColumnRenamed("_template", "path_template").drop("_path", "_pkey", "_tkey", "_trx")
 
 
-def enrich_with_pattern_actions(
-    logs: DataFrame, patterns: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def enrich_with_pattern_actions(logs: DataFrame, patterns: DataFrame) -> DataFrame:
     """Attach each annotated row's attack-pattern action phrase and declared threshold."""
     lookup = patterns.select(F.col("pattern").alias("_p"), "action", "threshold")
     joined = logs.join(
-        maybe_broadcast(lookup, max_broadcast_rows), F.col("suspicious_pattern") == F.col("_p"), "left"
+        lookup, F.col("suspicious_pattern") == F.col("_p"), "left"
     )
     return joined.drop("_p")
 
@@ -157,9 +148,7 @@ def slow_requests_by_endpoint_template(logs: DataFrame, endpoints: DataFrame) ->
     )
 
 
-def suspicious_share_by_user(
-    logs: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def suspicious_share_by_user(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Per account name: its current role, requests, requests labelled suspicious and their share.
 
     Names compare exactly; unknown names keep a NULL role and NULL names form
@@ -169,7 +158,7 @@ def suspicious_share_by_user(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("label") == 1).alias("suspicious")
     )
     roles = users.select(F.col("user").alias("_u"), F.col("user_role"))
-    joined = per_user.join(maybe_broadcast(roles, max_broadcast_rows), F.col("user") == F.col("_u"), "left")
+    joined = per_user.join(roles, F.col("user") == F.col("_u"), "left")
     return (
         joined.select(
             "user",

@@ -3,9 +3,8 @@
 A record is the tuple of all 23 columns (NULL equals NULL): key order,
 spacing and escapes in the landed line do not matter. The log table is a
 Parquet folder; besides the record columns it stores `record_key`, a 64-bit
-hash of the record, so a later run finds candidate duplicates by reading
-that one column and a broadcast of the new keys, instead of shuffling the
-whole table. Candidates are confirmed by comparing every column, so a hash
+hash of the record, so a later run finds candidate duplicates by their keys
+alone. Candidates are confirmed by comparing every column, so a hash
 collision never drops a record.
 
 Every write is idempotent: a rerun over the same lines appends nothing and
@@ -22,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from weblogs.schema import LOG_COLUMN_NAMES, LOG_LINES_SCHEMA, LOG_SCHEMA
-from weblogs.session import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from weblogs.schema import LOG_COLUMN_NAMES, LOG_SCHEMA
 from weblogs.sources.jsonlines import bad_lines, good_records, parse_lines
 
 log = logging.getLogger(__name__)
@@ -50,7 +48,9 @@ def read_table_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The Parquet table at `path`, or an empty frame of that schema when nothing was written yet."""
     try:
         return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
 
 
@@ -63,22 +63,16 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table_or_empty(spark, path, _log_table_ddl()).select(*LOG_COLUMN_NAMES)
 
 
-def new_records(
-    spark: SparkSession,
-    records: DataFrame,
-    table: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def new_records(spark: SparkSession, records: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct records of `records` that equal no row of `table`, with their `record_key`.
 
     `table` must carry `record_key`. Only table rows whose key occurs among
-    the new keys are read in full: the keys of the new records are broadcast
-    (when their count is proven small) into a semi-join against the table's
-    key column.
+    the new keys are compared in full. Spark sends the new keys to every task
+    when they are few bytes, and shuffles both sides otherwise.
     """
     incoming = records.select(*LOG_COLUMN_NAMES).dropDuplicates().withColumn("record_key", record_key())
     keys = incoming.select("record_key").distinct()
-    candidates = table.join(maybe_broadcast(keys, max_broadcast_rows), "record_key", "left_semi")
+    candidates = table.join(keys, "record_key", "left_semi")
     return incoming.alias("n").join(candidates.alias("t"), _same_record("n", "t"), "left_anti")
 
 
@@ -176,7 +170,3 @@ def ingest_in_arrival_order(
         log.info("step %d: ingested %d batches", step, len(ids))
         steps += 1
     return steps
-
-
-def lines_schema_ddl() -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_LINES_SCHEMA.fields)

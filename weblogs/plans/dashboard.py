@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,9 @@ from weblogs.model.pipeline import score
 from weblogs.operators.quality import validate_log_records as _validate
 from weblogs.operators.reports import report_suite, response_time_stats
 from weblogs.operators.sampling import sample_logs
-from weblogs.plans.scoring import saved_model
+from weblogs.plans.scoring import print_predictions, saved_model
 from weblogs.sources import tables as T
 
-log = logging.getLogger(__name__)
-
 
 def dashboard_tables(logs: DataFrame) -> DataFrame:
     """All report entries as `(report, rank, key, value)`.
@@ -44,24 +40,21 @@ def dashboard_tables(logs: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, sample_size: int = 200) -> DataFrame:
     """Read the logs, stop on empty input, build every report and score a deterministic sample.
 
-    The sample's totals, class counts and prediction table are logged; the
+    The sample's totals, class counts and prediction table are printed; the
     reports are returned.
     """
     logs = T.request_log(spark, data_dir)
     total = logs.count()
-    log.info("total logs: %d", total)
+    print(f"total logs: {total}")
     if total == 0:
-        log.warning("no logs found; nothing to report")
+        print("no logs found; nothing to report")
         return dashboard_tables(logs.limit(0)).limit(0)
     # The scored sample is at most `sample_size` rows; it is cached for the
     # three views the panel shows.
     scored = score(saved_model(spark, data_dir), sample_logs(logs, n=sample_size, seed=42)).cache()
     try:
-        log.info("sample: %s", E.prediction_summary(scored).first().asDict())
-        for row in E.prediction_distribution(scored).collect():
-            log.info("predicted %s: %d", row["class"], row["count"])
-        for row in E.prediction_table(scored).collect():
-            log.debug("%s", row.asDict())
+        print_predictions(scored)
+        E.prediction_table(scored).show(sample_size, truncate=False)
     finally:
         scored.unpersist()
     return dashboard_tables(logs)

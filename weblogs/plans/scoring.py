@@ -6,6 +6,7 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblogs.model import evaluate as E
 from weblogs.model.pipeline import load_model as _load
@@ -83,38 +84,47 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return params_frame(spark, load_params(spark, path))
 
 
-def _sample_scores(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    logs = T.request_log(spark, data_dir)
-    return score(saved_model(spark, data_dir), sample_logs(logs, n=n, seed=42))
+def _sample(logs: DataFrame, n: int) -> DataFrame:
+    """At most `n` rows, kept in memory: they are shown and then returned."""
+    return sample_logs(logs, n=n, seed=42).cache()
+
+
+def _unscored(logs: DataFrame) -> DataFrame:
+    """No rows, with the columns of scored logs."""
+    return logs.limit(0).withColumns({"score": F.lit(0.0), "prediction": F.lit(0)})
 
 
-def dashboard_sample_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's ML panel: score 200 deterministic sample rows and show the predictions.
+def dashboard_sample_scoring(spark: SparkSession, data_dir: str, sample_size: int = 200) -> DataFrame:
+    """The dashboard's ML panel: score deterministic sample rows and show the predictions.
 
-    Sample totals and class counts are logged; an empty sample stops with a message.
+    Sample totals and class counts are printed; an empty sample stops with a message.
     """
-    scored = _sample_scores(spark, data_dir, 200)
-    summary = E.prediction_summary(scored).first()
-    if summary is None or summary["sample_size"] == 0:
-        log.warning("no logs to sample; nothing to score")
-    else:
-        log.info(
-            "sample size %d, predicted suspicious %d, labelled suspicious %d",
-            summary["sample_size"], summary["predicted_suspicious"], summary["true_suspicious"],
-        )
+    sample = _sample(T.request_log(spark, data_dir), sample_size)
+    if sample.isEmpty():
+        print("no logs to sample; nothing to score")
+        return E.prediction_table(_unscored(sample))
+    scored = score(saved_model(spark, data_dir), sample)
+    print_predictions(scored)
     return E.prediction_table(scored)
 
 
+def print_predictions(scored: DataFrame) -> None:
+    """Print a small scored sample's totals and how many rows fell to each class."""
+    totals = E.prediction_summary(scored).first()
+    print(f"sample size {totals['sample_size']}, labelled suspicious {totals['true_suspicious']}")
+    print(f"predicted NORMAL {totals['predicted_normal']}, SUSPICIOUS {totals['predicted_suspicious']}")
+
+
 def batch_score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch scorer: count the logs, score a 1,000-row deterministic sample, report four totals."""
     logs = T.request_log(spark, data_dir)
     total = logs.count()
-    log.info("total logs: %d", total)
+    print(f"total logs: {total}")
     if total == 0:
-        log.warning("no logs; nothing to score")
-    scored = _sample_scores(spark, data_dir, 1000)
-    for row in E.prediction_table(scored).limit(20).collect():
-        log.info("%s", row.asDict())
+        print("no logs; nothing to score")
+        return E.prediction_summary(_unscored(logs))
+    scored = score(saved_model(spark, data_dir), _sample(logs, 1000))
+    E.prediction_table(scored).show(20, truncate=False)
     return E.prediction_summary(scored)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,18 +71,16 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized TF-IDF weights of each record over the model's vocabulary, in long form.
 
     One row per record and model term with a nonzero weight. The vectors are
-    built by MLlib stages on the executors and then unpacked in place.
+    built by MLlib stages on the executors; only their nonzero entries are unpacked.
     """
     params = read_params(T.model_params(spark, data_dir))
     pipe = PipelineModel(featurizer(None, params.stop_words).stages + vectorizer_stages(params.terms, params.idf))
     vocab = F.array(*[F.lit(t) for t in params.terms])
+    sparse = f"{FEATURES} struct<indices: array<int>, values: array<double>>"
     vec = pipe.transform(spread(T.request_log(spark, data_dir)).select("request_id", *REQUEST_FIELDS))
-    dense = vec.select("request_id", vector_to_array(F.col(FEATURES)).alias("_x"))
-    pairs = F.filter(
-        F.transform("_x", lambda w, i: F.struct(F.element_at(vocab, i + 1).alias("term"), w.alias("weight"))),
-        lambda s: s["weight"] != 0,
-    )
-    return dense.select("request_id", F.inline(pairs))
+    entries = vec.select("request_id", F.from_json(F.to_json(F.struct(FEATURES)), sparse)[FEATURES].alias("_x"))
+    pairs = entries.select("request_id", F.inline(F.arrays_zip("_x.indices", "_x.values")))
+    return pairs.filter("values <> 0").select("request_id", vocab[F.col("indices")].alias("term"), F.col("values").alias("weight"))
 
 
 # Reference SQL (DuckDB dialect) over views named as the tables.

@@ -1,15 +1,10 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and spreading work."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that joins ship whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -34,24 +29,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/weblogs-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Only `max_rows + 1` rows are ever counted, so the check is cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join for `df` only when its row count is proven small.
-
-    Beyond the bound the plain DataFrame is returned and Spark picks a
-    shuffle join, with adaptive execution splitting skewed keys.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least `min_partitions` tasks for CPU-heavy per-row work.
 
