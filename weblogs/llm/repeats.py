@@ -4,14 +4,17 @@ This is prefix doubling, as for a suffix array, cut short at 200 bytes and
 run only where repeats are possible. Ranks are 128-bit hashes, so equal ranks
 mean equal strings and need no numbering; Spark brings equal ranks together.
 
-1. Every 200-byte string has an anchor inside: the start of the 16-byte string
-   with the smallest hash among its first 100 places. Equal strings have it in
-   the same place. The 101 bytes from an anchor get a rank. Where it is unique,
-   so is every 200-byte string with that anchor, and the positions drop out.
-2. At remaining anchors, all bytes that the anchor's strings can reach get a
-   rank. Where it occurs again, all those strings are repeats.
-3. Only strings near the ends of a repeat are left. They get ranks of their own
-   and are compared one by one, with one example of each longer repeat.
+Strings are ranked in blocks of neighbouring starts: 100 first, then 10, then
+1. Every 200-byte string has an anchor inside, the start of the 16-byte string
+with the smallest hash among its first 100 places, and blocks are counted from
+there, so equal strings lie at the same place of their blocks. Each block has
+two ranks: the inner one covers the bytes that all its strings share, the outer
+one all bytes that any of them covers.
+
+* Where the inner rank occurs once, no string of the block occurs again.
+* Where both ranks occur again, every string of the block does.
+* Only blocks near the ends of a repeat stay open. One example of each is cut
+  into smaller blocks, which are ranked in turn.
 
 Texts are UTF-8 bytes, matches never cross documents, and repeats are judged
 on the input. Null and short texts lose nothing. Rows are told apart by their
@@ -21,7 +24,9 @@ place in the table, so repeated and null ids do no harm.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,42 +37,49 @@ from weblogs.llm.bytetext import SpanHasher, mix, runs, texts
 from weblogs.llm.storage import stored
 
 LENGTH = 200
-REACH = 100
 GRAM = 16
+# Starts in a block, level by level. The first is also how far an anchor can lie from a string's start.
+WIDTHS = (100, 10, 1)
 
-ANCHORS = {"core": pa.int64(), "near_a": pa.int64(), "near_b": pa.int64(), "row": pa.int64(), "first": pa.int32(), "last": pa.int32()}
-STRINGS = {"rank_a": pa.int64(), "rank_b": pa.int64(), "row": pa.int64(), "first": pa.int32()}
+BLOCKS = {"inner": pa.int64(), "outer": pa.int64(), "row": pa.int64(), "low": pa.int32(), "first": pa.int32(), "last": pa.int32()}
+BLOCKS_DDL = "inner bigint, outer bigint, row bigint, low int, first int, last int"
 
 
-def anchors(data: np.ndarray, length: int = LENGTH, reach: int = REACH) -> list[np.ndarray]:
-    """Per anchor: its rank, two ranks of all it can reach, and the first and last start of its strings."""
+def anchored(data: np.ndarray, width: int = WIDTHS[0]) -> tuple[np.ndarray, ...]:
+    """One block per anchor: its lowest possible start, and the first and last start that has this anchor."""
     n = len(data)
-    if n < length:
-        return [np.zeros(0, np.uint64)] * 3 + [np.zeros(0, np.int64)] * 2
-    hasher, at = SpanHasher(data), np.arange(n - GRAM + 1)
-    low = (hasher(at, at + GRAM) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    if n < LENGTH:
+        return (np.zeros(0, np.int64),) * 3
+    at = np.arange(n - GRAM + 1)
+    low = (SpanHasher(data)(at, at + GRAM) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     span = 1
-    while 2 * span <= reach:
+    while 2 * span <= width:
         low, span = np.minimum(low[:-span], low[span:]), 2 * span
-    if rest := reach - span:
+    if rest := width - span:
         low = np.minimum(low[:-rest], low[rest:])
-    anchor = (low[: n - length + 1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = (low[: n - LENGTH + 1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-    last = np.append(first[1:], len(anchor)) - 1
-    anchor = anchor[first]
-    start, end = np.maximum(0, anchor - reach + 1), np.minimum(n, anchor + length)
-    place = mix((anchor - start).astype(np.uint64))
-    core = hasher(anchor, anchor + length - reach + 1)
-    return [core, hasher(start, end) + place, SpanHasher(data, 1)(start, end) + place, first, last]
+    return anchor[first] - width + 1, first, np.append(first[1:], len(anchor)) - 1
 
 
-def _batch(columns: list[np.ndarray], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
-    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c).cast(kind) for c, kind in zip(columns, kinds.values())]
-    return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
+def divided(low: np.ndarray, first: np.ndarray, last: np.ndarray, width: int, into: int) -> tuple[np.ndarray, ...]:
+    """Blocks of `width` starts cut into blocks of `into`, without those that hold no start of their own."""
+    lows = low[:, None] + np.arange(0, width, into)
+    firsts, lasts = np.maximum(first[:, None], lows), np.minimum(last[:, None], lows + into - 1)
+    some = firsts <= lasts
+    return lows[some], firsts[some], lasts[some]
 
 
-def _ddl(kinds: dict[str, pa.DataType]) -> str:
-    return ", ".join(f"{name} {'int' if kind == pa.int32() else 'bigint'}" for name, kind in kinds.items())
+def ranked(data: np.ndarray, low: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inner and outer rank of blocks; the outer one also tells where the text's limits cut a block."""
+    start, end = np.maximum(low, 0), np.minimum(low + width - 1 + LENGTH, len(data))
+    return SpanHasher(data)(low + width - 1, low + LENGTH), SpanHasher(data, 1)(start, end) + mix((start - low).astype(np.uint64))
+
+
+def _batch(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    columns = [np.concatenate(c) for c in zip(*found)]
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c).cast(kind) for c, kind in zip(columns, BLOCKS.values())]
+    return pa.RecordBatch.from_arrays(arrays, names=list(BLOCKS))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,44 +92,53 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (np.frombuffer(zlib.decompress(x.as_py()), np.uint8) for x in batch.column("packed"))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for row, data in zip(batch.column("row").to_pylist(), _unpacked(batch)):
-            *ranks, first, last = anchors(data)
-            found.append([*ranks, np.full(len(first), row), first, last])
-            if len(found) == 256:
-                yield _batch([np.concatenate(c) for c in zip(*found)], ANCHORS)
-                found = []
-        if found:
-            yield _batch([np.concatenate(c) for c in zip(*found)], ANCHORS)
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, places in zip(batch.column("row").to_pylist(), _unpacked(batch), batch.column("places").to_pylist()):
-            at = np.unique(np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places]))
-            ranks = [SpanHasher(data, which)(at, at + LENGTH) for which in (0, 1)]
-            yield _batch([*ranks, np.full(len(at), row), at], STRINGS)
+def _places(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray]]:
+    """Per row, the named fields of its list of places; nothing for a null list."""
+    for places in batch.column("places"):
+        yield [places.values.field(name).to_numpy().astype(np.int64) if places.is_valid else np.zeros(0, np.int64) for name in names]
+
+
+def _blocks(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ranks the blocks of a level: all anchors' blocks at first, then parts of the blocks still open."""
+    width = WIDTHS[level]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, held = [], 0
+            places = _places(batch, "low", "first", "last") if level else repeat(None)
+            for row, data, place in zip(batch.column("row").to_pylist(), _unpacked(batch), places):
+                low, first, last = divided(*place, WIDTHS[level - 1], width) if level else anchored(data)
+                found.append([*ranked(data, low, width), np.full(len(low), row), low, first, last])
+                held += len(low)
+                if held > 1 << 16:
+                    yield _batch(found)
+                    found, held = [], 0
+            if found:
+                yield _batch(found)
+
+    return run
+
+
+def judged(blocks: DataFrame) -> DataFrame:
+    """`(row, low, first, last, again, open)` of the blocks whose inner rank occurs more than once."""
+    shared = blocks.groupBy("inner").agg(F.count("*").alias("n")).filter("n > 1").select("inner")
+    left = stored(blocks.join(shared.hint("merge"), "inner"), "blocks")
+    place = F.struct("row", "low")
+    alike = left.groupBy("inner", "outer").agg(F.count("*").alias("n"), F.min(place).alias("example"))
+    mixed = alike.groupBy("inner").agg((F.count("*") > 1).alias("mixed"))
+    found = left.join(alike.join(mixed, "inner").hint("merge"), ["inner", "outer"])
+    again, is_open = F.col("n") > 1, F.col("mixed") & (F.col("example") == place)
+    return stored(found.select("row", "low", "first", "last", again.alias("again"), is_open.alias("open")).filter("again or open"), "judged")
 
 
 def repeated_starts(packed: DataFrame) -> DataFrame:
     """`(row, first, last)`: ranges of places where a repeated 200-byte string starts."""
-    found = packed.select("row", "packed").mapInArrow(_anchors, _ddl(ANCHORS))
-    cores = found.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
-    left = stored(found.join(cores.hint("merge"), "core"), "anchors")
-    alike = left.groupBy("core", "near_a", "near_b").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("example"))
-    mixed = alike.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
-    judged = left.join(alike.join(mixed, "core").hint("merge"), ["core", "near_a", "near_b"])
-    judged = stored(
-        judged.select("row", "first", "last", (F.col("n") > 1).alias("again"), (F.col("mixed") & (F.col("example") == F.struct("row", "first"))).alias("open")),
-        "judged",
-    )
-    places = judged.filter("open").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    strings = stored(packed.join(places.hint("merge"), "row").select("row", "packed", "places").mapInArrow(_strings, _ddl(STRINGS)), "strings")
-    twice = strings.groupBy("rank_a", "rank_b").agg(F.count("*").alias("n")).filter("n > 1")
-    single = strings.join(twice.hint("merge"), ["rank_a", "rank_b"]).select("row", "first", F.col("first").alias("last"))
-    return judged.filter("again").select("row", "first", "last").unionByName(single)
+    found = [judged(packed.select("row", "packed").mapInArrow(_blocks(0), BLOCKS_DDL))]
+    for level in range(1, len(WIDTHS)):
+        places = found[-1].filter("open").groupBy("row").agg(F.collect_list(F.struct("low", "first", "last")).alias("places"))
+        texts_left = packed.join(places.hint("merge"), "row").select("row", "packed", "places")
+        found.append(judged(stored(texts_left.mapInArrow(_blocks(level), BLOCKS_DDL), "ranks")))
+    return reduce(DataFrame.unionByName, [f.filter("again").select("row", "first", "last") for f in found])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -130,11 +151,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for data, places in zip(_unpacked(batch), batch.column("places").to_pylist()):
+            for data, (first, last) in zip(_unpacked(batch), _places(batch, "first", "last")):
                 change = np.zeros(len(data) + 1, np.int32)
-                for place in places or ():
-                    change[place["first"]] += 1
-                    change[place["last"] + LENGTH] -= 1
+                np.add.at(change, first, 1)
+                np.add.at(change, last + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 sizes.append(len(data))
                 spans.append([{"start": s, "end": e} for s, e in zip(*(x.tolist() for x in runs(gone)))])
