@@ -7,10 +7,11 @@ Equal shingle sets form one class, so exact copies, however many, cost one
 signature row. Signature bands put similar classes into common buckets. The
 classes of a small bucket are compared with each other; those of a large one
 with its hub, the class that meets the most others, and again within finer
-buckets made of two bands, so candidates grow with the number of documents
-and not with the square of a group. Every candidate is confirmed on the full
-sets. A link of 85% overlap is missed by all 25 bands in fewer than one of a
-million cases.
+buckets made of two bands. That joins a group of near copies without pairing
+all its members. Classes that a large bucket holds besides its main group are
+then compared with all others there, so no two classes with a common bucket
+stay apart unchecked. Every candidate is confirmed on the full sets. A link of
+85% overlap is missed by all 25 bands in fewer than one of a million cases.
 
 Null, empty and blank texts have no shingles and are linked with nothing.
 Texts, not ids, are compared, so repeated and null ids do no harm; a group is
@@ -100,30 +101,46 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Rows of `(key, node)` whose key occurs more than once, with its `size`."""
+def _buckets(classes: DataFrame, first: int) -> DataFrame:
+    """`(key, node, n_shingles, size)`: the classes of each bucket that holds several, for the 25 bucket keys from `first` on."""
+    entries = classes.select("node", "n_shingles", F.explode(F.slice("keys", first, BANDS)).alias("key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     return stored(entries.join(sizes, "key"), "buckets")
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs `(a, b)` of classes that share a bucket and are close enough in size to be linked."""
-    coarse = _shared(classes.select("node", F.explode(F.slice("keys", 1, BANDS)).alias("key")))
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs `(a, b)` of the classes `x` and `y` that met and are close enough in size to be linked."""
+    near = met.filter(percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles"))
+    return near.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+
+def candidate_pairs(classes: DataFrame, coarse: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs within small buckets, and between the hub of a large bucket and its other classes."""
     crowded = coarse.filter(F.col("size") > SMALL_BUCKET).select("node").distinct()
-    fine = _shared(classes.join(crowded, "node").select("node", F.explode(F.slice("keys", BANDS + 1, BANDS)).alias("key")))
-    shared = coarse.unionByName(fine).join(classes.select("node", "n_shingles"), "node")
+    shared = coarse.unionByName(_buckets(classes.join(crowded, "node"), BANDS + 1))
     small, large = shared.filter(F.col("size") <= SMALL_BUCKET), shared.filter(F.col("size") > SMALL_BUCKET)
     reach = large.groupBy("node").agg(F.sum("size").alias("reach"))
     hubs = large.join(reach, "node").groupBy("key").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("reach", "node")).alias("hub"))
     hubs = hubs.select("key", "hub.*")
-    met = [x.alias("x").join(y.alias("y"), "key").filter(on) for x, y, on in ((small, small, "x.node < y.node"), (large, hubs, "x.node <> y.node"))]
-    near = [
-        m.filter(percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles")).select(
-            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-        )
-        for m in met
-    ]
-    return near[0].unionByName(near[1]).distinct()
+    within = small.alias("x").join(small.alias("y"), "key").filter("x.node < y.node")
+    to_hub = large.alias("x").join(hubs.alias("y"), "key").filter("x.node <> y.node")
+    return _pairs(within, percent).unionByName(_pairs(to_hub, percent)).distinct()
+
+
+def remaining_pairs(coarse: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of large buckets that are in different groups so far and were not compared yet.
+
+    `groups` has `(a, b)` as `connected` returns them. One side of each pair is
+    outside its bucket's main group, so a bucket full of near copies adds none.
+    """
+    large = coarse.filter(F.col("size") > SMALL_BUCKET).drop("size")
+    large = large.join(groups.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
+    large = stored(large.withColumn("root", F.coalesce("root", "node")), "crowded")
+    main = large.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    others = large.join(main, "key").filter("root <> main")
+    apart = F.expr("x.root <> y.root and (y.root = x.main or x.node < y.node)")
+    met = others.alias("x").join(large.alias("y"), "key").filter(apart)
+    return _pairs(met, percent).distinct().join(compared, ["a", "b"], "left_anti")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +214,12 @@ def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     some = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
     classes = some.agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("keys").alias("keys"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-    pairs = stored(candidate_pairs(classes, percent), "pairs")
+    coarse = _buckets(classes, 1)
+    pairs = stored(candidate_pairs(classes, coarse, percent), "pairs")
     roots = connected(confirmed_links(docs, classes, pairs, percent))
+    rest = stored(remaining_pairs(coarse, roots, pairs, percent), "pairs")
+    if not rest.isEmpty():
+        roots = connected(roots.unionByName(confirmed_links(docs, classes, rest, percent)))
     named = classes.select("set_a", "set_b", "node", "doc_id").join(roots.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
