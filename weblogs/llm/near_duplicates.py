@@ -6,12 +6,15 @@ least 85% of the union. Groups are the connected components of those links.
 Equal shingle sets form one class, so exact copies, however many, cost one
 signature row. Signature bands put similar classes into common buckets. The
 classes of a small bucket are compared with each other; those of a large one
-with its hub, the class that meets the most others, and again within finer
-buckets made of two bands. That joins a group of near copies without pairing
-all its members. Classes that a large bucket holds besides its main group are
-then compared with all others there, so no two classes with a common bucket
-stay apart unchecked. Every candidate is confirmed on the full sets. A link of
-85% overlap is missed by all 25 bands in fewer than one of a million cases.
+with its hub, the class that meets the most others. That joins a group of near
+copies without pairing all its members.
+
+Two classes that the hub does not join can still be linked. Jaccard distance is
+a metric, so both then differ from the hub in some of the same shingles, and in
+how many follows from their sizes. Classes are therefore matched by the rarest
+shingles in which they differ from the hub (prefix filtering), which finds every
+such link. Every candidate is confirmed on the full sets. A link of 85% overlap
+is missed by all 25 bands in fewer than one of a million cases.
 
 Null, empty and blank texts have no shingles and are linked with nothing.
 Texts, not ids, are compared, so repeated and null ids do no harm; a group is
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblogs.llm.bytetext import mix, shingle_set, texts
@@ -66,9 +69,8 @@ def superminhash(elements: np.ndarray, slots: int = ROWS * BANDS) -> np.ndarray:
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each band, then one for each pair of neighbouring bands."""
-    each = mix(signature.view(np.uint64) + _SLOT_CODES).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)
-    return mix(np.concatenate([each, each + np.append(each[1:], each[:1])]))
+    """A 64-bit key for each band."""
+    return mix(mix(signature.view(np.uint64) + _SLOT_CODES).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,46 +103,75 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(classes: DataFrame, first: int) -> DataFrame:
-    """`(key, node, n_shingles, size)`: the classes of each bucket that holds several, for the 25 bucket keys from `first` on."""
-    entries = classes.select("node", "n_shingles", F.explode(F.slice("keys", first, BANDS)).alias("key"))
+def buckets(classes: DataFrame) -> DataFrame:
+    """`(key, node, n_shingles, size)`: the classes of each bucket that holds several."""
+    entries = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     return stored(entries.join(sizes, "key"), "buckets")
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs `(a, b)` of the classes `x` and `y` that met and are close enough in size to be linked."""
-    near = met.filter(percent * F.greatest("x.n_shingles", "y.n_shingles") <= 100 * F.least("x.n_shingles", "y.n_shingles"))
-    return near.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-
-
-def candidate_pairs(classes: DataFrame, coarse: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs within small buckets, and between the hub of a large bucket and its other classes."""
-    crowded = coarse.filter(F.col("size") > SMALL_BUCKET).select("node").distinct()
-    shared = coarse.unionByName(_buckets(classes.join(crowded, "node"), BANDS + 1))
-    small, large = shared.filter(F.col("size") <= SMALL_BUCKET), shared.filter(F.col("size") > SMALL_BUCKET)
+def hub_meetings(shared: DataFrame) -> DataFrame:
+    """Distinct `(hub, node, n_hub, n_node)`: each class of a large bucket with the bucket's hub, and their sizes."""
+    large = shared.filter(F.col("size") > SMALL_BUCKET)
     reach = large.groupBy("node").agg(F.sum("size").alias("reach"))
     hubs = large.join(reach, "node").groupBy("key").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("reach", "node")).alias("hub"))
-    hubs = hubs.select("key", "hub.*")
-    within = small.alias("x").join(small.alias("y"), "key").filter("x.node < y.node")
-    to_hub = large.alias("x").join(hubs.alias("y"), "key").filter("x.node <> y.node")
-    return _pairs(within, percent).unionByName(_pairs(to_hub, percent)).distinct()
-
+    met = large.join(hubs, "key").filter("node <> hub.node")
+    return met.select(F.col("hub.node").alias("hub"), "node", F.col("hub.n_shingles").alias("n_hub"), F.col("n_shingles").alias("n_node")).distinct()
 
-def remaining_pairs(coarse: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of large buckets that are in different groups so far and were not compared yet.
 
-    `groups` has `(a, b)` as `connected` returns them. One side of each pair is
-    outside its bucket's main group, so a bucket full of near copies adds none.
+def candidate_pairs(shared: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs `(a, b)` within small buckets or with a hub, close enough in size to be linked."""
+    small = shared.filter(F.col("size") <= SMALL_BUCKET)
+    within = small.alias("x").join(small.alias("y"), "key").filter("x.node < y.node")
+    within = within.select("x.node", "y.node", "x.n_shingles", "y.n_shingles").toDF("a", "b", "n_a", "n_b")
+    met = within.unionByName(meetings.toDF("a", "b", "n_a", "n_b"))
+    near = met.filter(percent * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b"))
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def pairs_beside_hubs(meetings: DataFrame, sets: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of classes that met the same hub, are in different groups so far, and can still be linked.
+
+    `groups` has `(a, b)` as `connected` returns them. With `s = (100 - percent)
+    / (100 + percent)`, sets `x` and `y` are linked when they differ in at most
+    `s * (|x| + |y|)` shingles. Let `dx` and `dy` be the shingles in which they
+    differ from the hub `h`. Linked sets then share at least
+    `(|dx| + |dy| - s * (|x| + |y|)) / 2` of those. As one of the two is not
+    linked with the hub, this is at least `(|dx| + s * (|h| - |x|)) / 2` for its
+    partner `x`, and `(|dx| - s * (|h| + |x|)) / 2` for itself.
     """
-    large = coarse.filter(F.col("size") > SMALL_BUCKET).drop("size")
-    large = large.join(groups.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
-    large = stored(large.withColumn("root", F.coalesce("root", "node")), "crowded")
-    main = large.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    others = large.join(main, "key").filter("root <> main")
-    apart = F.expr("x.root <> y.root and (y.root = x.main or x.node < y.node)")
-    met = others.alias("x").join(large.alias("y"), "key").filter(apart)
-    return _pairs(met, percent).distinct().join(compared, ["a", "b"], "left_anti")
+    slack = (100 - percent) / (100 + percent)
+    hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("h"))
+    both = meetings.join(hub, "hub").join(sets, "node")
+    other = both.select("hub", "node", "n_hub", "n_node", F.concat(F.array_except("shingles", "h"), F.array_except("h", "shingles")).alias("d"))
+    other = other.join(groups.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
+    n, spare = F.size("d"), F.lit(slack) * (F.col("n_hub") + F.col("n_node"))
+
+    def depth(common: Column) -> Column:
+        return n + 1 - F.greatest(F.ceil(common / 2 - 1e-6), F.lit(1))
+
+    other = other.select(
+        "hub",
+        "node",
+        "n_node",
+        F.coalesce("root", "node").alias("root"),
+        (n > spare - 1e-6).alias("apart"),
+        depth(n + F.lit(slack) * (F.col("n_hub") - F.col("n_node"))).alias("to_apart"),
+        depth(n - spare).alias("to_joined"),
+        F.explode("d").alias("shingle"),
+    )
+    other = stored(other, "differences")
+    counts = other.groupBy("hub", "shingle").agg(F.count("*").alias("rows"), F.max("apart").alias("any_apart"))
+    place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("rows", "shingle"))
+    ranked = other.join(counts, ["hub", "shingle"]).withColumn("place", place).filter("rows > 1 and any_apart")
+    ranked = stored(ranked.filter("place <= to_apart or (apart and place <= to_joined)").drop("rows", "any_apart"), "ranked")
+    matched = F.expr(
+        "x.root <> y.root and y.place <= y.to_apart and if(y.apart, x.node < y.node and x.place <= x.to_apart, x.place <= x.to_joined)"
+        f" and {percent} * greatest(x.n_node, y.n_node) <= 100 * least(x.n_node, y.n_node)"
+    )
+    met = ranked.filter("apart").alias("x").join(ranked.alias("y"), ["hub", "shingle"]).filter(matched)
+    pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return pairs.join(compared, ["a", "b"], "left_anti")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +180,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by at least `percent` of their union.
+def shingle_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`(node, shingles)`: the full set of each class in `nodes`.
 
     The table of classes to look up grows with the corpus, so it is joined by
     a shuffle at any size and never sent to every task.
     """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    involved = stored(involved.join(classes.select("node", "text_key"), "node"), "involved")
+    involved = stored(nodes.distinct().join(classes.select("node", "text_key"), "node"), "involved")
     found = docs.select("text", F.xxhash64("text").alias("text_key")).join(involved.hint("merge"), "text_key").dropDuplicates(["node"])
-    sets = stored(found.select("node", "text").mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingles")
+    return stored(found.select("node", "text").mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingles")
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by at least `percent` of their union."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     overlap = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("x"), F.size("y").alias("y"), F.size(F.array_intersect("x", "y")).alias("both"))
@@ -214,12 +248,14 @@ def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     some = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
     classes = some.agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("keys").alias("keys"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-    coarse = _buckets(classes, 1)
-    pairs = stored(candidate_pairs(classes, coarse, percent), "pairs")
-    roots = connected(confirmed_links(docs, classes, pairs, percent))
-    rest = stored(remaining_pairs(coarse, roots, pairs, percent), "pairs")
-    if not rest.isEmpty():
-        roots = connected(roots.unionByName(confirmed_links(docs, classes, rest, percent)))
+    shared = buckets(classes)
+    meetings = stored(hub_meetings(shared), "meetings")
+    pairs = stored(candidate_pairs(shared, meetings, percent), "pairs")
+    nodes = [pairs.select(F.explode(F.array("a", "b")).alias("node")), meetings.select(F.explode(F.array("hub", "node")).alias("node"))]
+    sets = shingle_sets(docs, classes, nodes[0].unionByName(nodes[1]))
+    roots = connected(confirmed_links(sets, pairs, percent))
+    rest = stored(pairs_beside_hubs(meetings, sets, roots, pairs, percent), "pairs")
+    roots = connected(roots.unionByName(confirmed_links(sets, rest, percent)))
     named = classes.select("set_a", "set_b", "node", "doc_id").join(roots.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
