@@ -89,6 +89,22 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty):
     assert near_duplicates.with_groups(empty).count() == 0
 
 
+def test_links_are_found_beside_the_hub_of_a_crowded_bucket(spark):
+    """Variants of one text, most too far apart to be linked: three of 29 places are changed, and links share two of them."""
+    r = random.Random(5)
+    changed = [set(r.sample(range(29), 3)) for _ in range(200)]
+    rows = [(i, " ".join(f"w{k}x" if k % 5 == 2 and k // 5 in c else f"w{k}" for k in range(149))) for i, c in enumerate(changed)]
+    group = list(range(len(rows)))
+    for i, a in enumerate(changed):
+        for j, b in enumerate(changed[:i]):
+            if len(a & b) >= 2:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.with_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 1 < len(set(group)) < len(rows)
+    same(found.select("doc_id", "component_id").collect(), list(enumerate(group)))
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
