@@ -224,6 +224,26 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.with_taken(empty).count() == mixing.mixed(empty).count() == 0
 
 
+def test_a_tiny_source_meets_its_target_beside_a_huge_one(spark):
+    rows = [(1, "three small words", "tiny"), (2, "word " * 400_000, "huge")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert {r.source: (r.target, r.taken) for r in mixing.with_taken(docs).collect()} == {"tiny": (9, 9), "huge": (399_994, 399_994)}
+    assert mixing.mixed(docs).filter("source = 'tiny'").count() == 3
+
+
+def test_quotas_go_by_the_highest_quotients(spark):
+    sizes = [(f"s{i:03}", int(4e9 * (i + 1) ** -1.5)) for i in range(1000)] + [("none", 0)]
+    rows = mixing.quotas(mixing.targets(spark.createDataFrame(sizes, "source string, source_size bigint"))).collect()
+    assert len(rows) == len(sizes)
+    assert all(abs(r.words - r.target) <= 0.001 * r.target + 0.5 for r in rows)
+    few = spark.createDataFrame([("a", 5, 15.0), ("b", 40, 31.0), ("c", 90, 89.0)], "source string, source_size bigint, target double")
+    found = {r.source: r.quota for r in mixing.quotas(few, least_blocks=3).collect()}
+    wanted = collections.Counter({"a": 0, "b": 0, "c": 0})
+    for _ in range(27):
+        wanted[max("abc", key=lambda s: {"a": 15, "b": 31, "c": 89}[s] / (2 * wanted[s] + 1))] += 1
+    assert found == dict(wanted)
+
+
 def test_packing_loses_nothing(docs, empty):
     ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     token = {rank: data for data, rank in ranks.items()}

@@ -5,7 +5,8 @@ source supplies more than three times what it has; what it cannot supply is
 shared among the others by weight. The words are cut into equal blocks, and
 each output shard gives its blocks to sources by the highest quotients
 `target / (2 * blocks so far + 1)`, which leaves every source a whole number
-of blocks in every shard.
+of blocks in every shard. Blocks are so small that the smallest target takes
+many, so every source meets its target, however small it is beside the others.
 
 A source's documents stand in the order of a seeded hash. The source's blocks
 are taken from the start of that order, beginning again at its end, so a
@@ -28,8 +29,8 @@ from weblogs.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-SHARDS = 8
-BLOCKS = 4096
+# Blocks of the smallest target in a shard. Every source is then within 0.1% of its target, before rounding to words.
+LEAST_BLOCKS = 1000
 # Each narrowing step splits a range of hashes into 2**12.
 RANGE_BITS = (52, 40)
 
@@ -60,25 +61,33 @@ def targets(sizes: DataFrame) -> DataFrame:
     return share.select("source", "source_size", F.least("most", F.col("weight") * F.col("share")).cast("double").alias("target"))
 
 
-def quotas(wanted: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFrame:
+def quotas(wanted: DataFrame, least_blocks: int = LEAST_BLOCKS) -> DataFrame:
     """Add `quota`, each source's blocks in one shard, and `words`, what all its blocks hold.
 
-    A shard has `blocks` blocks, or ten per source where that is more.
+    A shard has as many blocks as give the smallest target `least_blocks`.
+    With `n` sources and `b` blocks, a quota is within half a block and the
+    part `n / (2 * b)` of the even share `target / total * b`. Only the blocks
+    in that range are contested, about four per source at any `b`.
     """
     everything = Window.partitionBy()
-    sized = wanted.withColumn("blocks", F.greatest(F.lit(blocks), 10 * F.count("*").over(everything))).withColumn(
-        "block", F.sum("source_size").over(everything) / F.col("blocks") / shards
-    )
-    even = F.coalesce(F.try_divide(F.col("target"), F.col("block") * shards), F.lit(0.0))
-    claims = sized.withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil(1.25 * even).cast("int") + 1)))
+    total = F.sum("source_size").over(everything)
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    sized = wanted.withColumn("total", total).withColumn("blocks", F.coalesce(F.ceil(least_blocks * F.col("total") / smallest), F.lit(0)))
+    even = F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), F.col("total")), F.lit(0.0))
+    spread = F.coalesce(F.try_divide(even * F.count("*").over(everything), 2 * F.col("blocks")), F.lit(0.0)) + 1.5
+    sized = sized.withColumn("sure", F.greatest(F.floor(even - spread), F.lit(0))).withColumn("most", F.ceil(even + spread))
+    contested = F.col("blocks") - F.sum("sure").over(everything)
+    claims = sized.withColumn("contested", contested).withColumn("turn", F.explode(F.sequence("sure", "most")))
     claims = claims.withColumn("quotient", F.col("target") / (2 * F.col("turn") + 1))
-    won = F.row_number().over(Window.orderBy(F.desc("quotient"), F.asc_nulls_last("source"))) <= F.col("blocks")
-    given = claims.withColumn("won", won).groupBy("source", "source_size", "target", "block").agg(F.count_if("won").alias("quota"))
-    words = F.least(F.round(F.col("quota") * F.col("block") * shards), MAX_REPEATS * F.col("source_size")).cast("bigint")
-    return given.withColumn("words", words).drop("block")
+    won = F.row_number().over(Window.orderBy(F.desc("quotient"), F.asc_nulls_last("source"))) <= F.col("contested")
+    given = claims.withColumn("won", won).groupBy("source", "source_size", "target", "total", "blocks", "sure").agg(F.count_if("won").alias("more"))
+    given = given.withColumn("quota", F.col("sure") + F.col("more"))
+    held = F.coalesce(F.round(F.try_divide(F.col("quota").cast("double") * F.col("total"), F.col("blocks"))), F.lit(0.0))
+    words = F.least(held, MAX_REPEATS * F.col("source_size")).cast("bigint")
+    return given.select("source", "source_size", "target", "quota", words.alias("words"))
 
 
-def cuts(sized: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFrame:
+def cuts(sized: DataFrame) -> DataFrame:
     """Where each source's order is cut, from rows of `(source, size, place)`.
 
     Documents before `cut` are taken `copies + 1` times and those behind it
@@ -86,7 +95,7 @@ def cuts(sized: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFr
     `rest` words more.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = quotas(targets(sizes), shards, blocks)
+    plan = quotas(targets(sizes))
     plan = plan.withColumn("copies", F.coalesce(F.expr("words div nullif(source_size, 0)"), F.lit(0)))
     plan = stored(plan.withColumn("rest", F.col("words") - F.col("copies") * F.col("source_size")).drop("words"), "quotas")
     found = plan.select(F.col("source").alias("of"), "rest")
