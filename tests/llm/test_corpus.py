@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weblogs.llm import (
     decontamination,
     features,
@@ -113,6 +114,14 @@ def test_one_document_of_each_group_stays(docs):
     assert {6, 7, 8} <= set(ids) and ids.count(9) == 1 and ids.count(4) == 2
 
 
+def test_the_pipeline_drops_copies_that_overlap_by_80_percent(spark):
+    """Copies with two of 104 words changed share 90 of 110 shingles, those with three 85 of 115."""
+    rows = [(10 * t + n, " ".join(f"t{t}w{k}" + "x" * (k in (20, 50, 80)[:n]) for k in range(104))) for t in range(5) for n in (0, 2)]
+    rows += [(100 + n, " ".join(f"w{k}" + "x" * (k in (20, 50, 80)[:n]) for k in range(104))) for n in (0, 3)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 10, 20, 30, 40, 100, 103]
+
+
 def test_signatures_estimate_overlap():
     r = np.random.default_rng(0)
     a = r.integers(0, 1 << 63, 900).astype(np.uint64)

@@ -1,7 +1,8 @@
 """Near-duplicate documents: SuperMinHash signatures, banding, exact verification, connected groups.
 
 Documents are linked when their sets of five-word shingles overlap by at
-least 85% of the union. Groups are the connected components of those links.
+least 85% of the union, or another share that the caller names. Groups are the
+connected components of those links.
 
 Equal shingle sets form one class, so exact copies, however many, cost one
 signature row. Signature bands put similar classes into common buckets. The
@@ -13,8 +14,9 @@ Two classes that the hub does not join can still be linked. Jaccard distance is
 a metric, so both then differ from the hub in some of the same shingles, and in
 how many follows from their sizes. Classes are therefore matched by the rarest
 shingles in which they differ from the hub (prefix filtering), which finds every
-such link. Every candidate is confirmed on the full sets. A link of 85% overlap
-is missed by all 25 bands in fewer than one of a million cases.
+such link. Every candidate is confirmed on the full sets. Lower shares take more
+bands, 25 for 85% and 37 for 80%, so that a link is missed by all of them in
+fewer than one of two million cases.
 
 Null, empty and blank texts have no shingles and are linked with nothing.
 Texts, not ids, are compared, so repeated and null ids do no harm; a group is
@@ -23,7 +25,8 @@ named by its smallest id that is not null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +37,18 @@ from weblogs.llm.bytetext import mix, shingle_set, texts
 from weblogs.llm.storage import stored
 
 ROWS = 5
-BANDS = 25
-_SLOT_CODES = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64))
+# How often all bands may miss a link.
+MISSED = 5e-7
 # Buckets of up to this many classes are compared in full.
 SMALL_BUCKET = 32
 
 
-def superminhash(elements: np.ndarray, slots: int = ROWS * BANDS) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """The bands that find links of `percent` overlap, but for the share `MISSED`."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+
+
+def superminhash(elements: np.ndarray, slots: int) -> np.ndarray:
     """The SuperMinHash signature of a set of 64-bit hashes.
 
     Each element walks its own random permutation of the slots and offers
@@ -68,38 +76,44 @@ def superminhash(elements: np.ndarray, slots: int = ROWS * BANDS) -> np.ndarray:
     return signature
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray, slot_codes: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band."""
-    return mix(mix(signature.view(np.uint64) + _SLOT_CODES).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
-
-
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, sums, folds, keys = [], [], [], []
-        for data in texts(batch.column("text")):
-            elements = shingle_set(data)
-            sizes.append(len(elements))
-            sums.append(elements.sum(dtype=np.uint64))
-            folds.append(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            keys.append(band_keys(superminhash(elements)) if len(elements) else elements)
-        ends = np.cumsum([0, *map(len, keys)])
-        flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                *(batch.column(c) for c in ("doc_id", "text_key")),
-                pa.array(sizes, pa.int64()),
-                *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, folds)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-            ],
-            names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "keys"],
-        )
-
-
-def sketches(docs: DataFrame) -> DataFrame:
+    return mix(mix(signature.view(np.uint64) + slot_codes).reshape(-1, ROWS).sum(axis=1, dtype=np.uint64))
+
+
+def _sketches(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    slots = ROWS * bands
+    slot_codes = mix(np.arange(1, slots + 1, dtype=np.uint64))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sums, folds, keys = [], [], [], []
+            for data in texts(batch.column("text")):
+                elements = shingle_set(data)
+                sizes.append(len(elements))
+                sums.append(elements.sum(dtype=np.uint64))
+                folds.append(mix(elements ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+                keys.append(band_keys(superminhash(elements, slots), slot_codes) if len(elements) else elements)
+            ends = np.cumsum([0, *map(len, keys)])
+            flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c) for c in ("doc_id", "text_key")),
+                    pa.array(sizes, pa.int64()),
+                    *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, folds)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                ],
+                names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "keys"],
+            )
+
+    return sketch
+
+
+def sketches(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: shingle count, a 128-bit fingerprint of the shingle set, and its bucket keys."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        _sketches, f"doc_id {kind}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
+        _sketches(band_count(percent)), f"doc_id {kind}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
     )
 
 
@@ -244,7 +258,7 @@ def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     included, and `root` the group's own number, null without shingles. Equal
     texts have equal `text_key`.
     """
-    sketched = stored(sketches(docs), "sketches")
+    sketched = stored(sketches(docs, percent), "sketches")
     some = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
     classes = some.agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("keys").alias("keys"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
