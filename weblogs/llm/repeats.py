@@ -1,8 +1,7 @@
 """Repeated passages: remove every byte covered by a 200-byte string that also starts elsewhere.
 
-This is prefix doubling, as for a suffix array, cut short at 200 bytes and
-run only where repeats are possible. Ranks are 128-bit hashes, so equal ranks
-mean equal strings and need no numbering; Spark brings equal ranks together.
+Strings are compared by rank, a 128-bit hash of their bytes. Equal ranks mean
+equal strings and need no sorting or numbering; Spark brings them together.
 
 Strings are ranked in blocks of neighbouring starts: 100 first, then 10, then
 1. Every 200-byte string has an anchor inside, the start of the 16-byte string
