@@ -204,6 +204,17 @@ def test_positive_unlabelled_scores(spark, docs, empty):
     assert positive_unlabelled.with_score(empty, *none).count() == 0
 
 
+def test_the_share_of_good_text_is_taken_from_the_whole_corpus(spark, monkeypatch):
+    """A fifth of the corpus is good, but half of the few unlabelled texts drawn from it."""
+    texts = [prose(i, 40) if i < 400 else " ".join(w + "###" for w in prose(i, 40).split()) for i in range(2000)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    drawn = [(i, texts[i], 1) for i in range(100)] + [(i, texts[i], 0) for i in range(350, 450)]
+    priors, estimate = [], positive_unlabelled.class_prior
+    monkeypatch.setattr(positive_unlabelled, "class_prior", lambda *a: priors.append(estimate(*a)) or priors[-1])
+    positive_unlabelled.fit_positive_unlabelled(spark.createDataFrame(drawn, "doc_id bigint, text string, mark int"), corpus=corpus)
+    assert abs(priors[0] - 0.2) < 0.04
+
+
 def test_languages(spark, docs, empty):
     lexicon = {"de": "der und nicht schnell wasser strasse über", "en": "the and not quickly water street over"}
     rows = [(prose(i, 40, words), lang) for lang, words in lexicon.items() for i in range(30)] + [(None, "en"), ("x", None)]

@@ -73,8 +73,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good text, learned from good examples and the corpus itself."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").filter(~held_out() & (F.col("quality") == 1))
-    samples = positive_unlabelled.good_and_unlabelled(docs.filter(~held_out()), good)
-    scored = positive_unlabelled.with_score(docs, *positive_unlabelled.fit_positive_unlabelled(samples))
+    known = docs.filter(~held_out())
+    samples = positive_unlabelled.good_and_unlabelled(known, good)
+    scored = positive_unlabelled.with_score(docs, *positive_unlabelled.fit_positive_unlabelled(samples, corpus=known))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
