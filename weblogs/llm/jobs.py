@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
+from weblogs.llm import collocations, decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
 from weblogs.llm import shards as sharding
 from weblogs.llm.storage import stored
 from weblogs.session import new_work_dir
@@ -114,3 +114,8 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
