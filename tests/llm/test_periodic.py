@@ -65,7 +65,7 @@ def test_runs_equal_brute_force():
 
 def test_report(spark):
     r = random.Random(3)
-    texts = [looping_text(r) for _ in range(60)] + [None, "", " \n", "x " * 23, "x " * 24, "é b c " * 30_000, "a b " * 20 + "z " + "c d " * 20]
+    texts = [looping_text(r) for _ in range(60)] + [None, "", " \n", "x " * 23, "x " * 24, "é\u00a0b c " * 30_000, "a b " * 20 + "z " + "c d " * 20]
     rows = [(i, t, 1, "k") for i, t in enumerate(texts)] + [(None, texts[0], 1, "k"), (4, texts[4], 1, "k")]
     wanted = []
     for doc_id, text, *_ in rows:

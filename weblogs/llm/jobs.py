@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.llm import collocations, decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
+from weblogs.llm import class_model, collocations, decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
 from weblogs.llm import shards as sharding
 from weblogs.llm.storage import stored
 from weblogs.session import new_work_dir
@@ -119,3 +119,12 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = class_model.fit(docs.filter(~kept_back))
+    scored = class_model.with_scores(docs, model)
+    return scored.select("doc_id", kept_back.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

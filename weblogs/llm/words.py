@@ -46,6 +46,18 @@ def chunks(batches: Iterator[pa.RecordBatch], key: str | None = None) -> Iterato
     yield from joined()
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of a batch in runs of up to `CHUNK` bytes, each with its texts joined by `GAP`."""
+    held: list[np.ndarray] = []
+    first = size = 0
+    for i, data in enumerate(texts(batch.column("text")), 1):
+        held.append(data)
+        size += len(data)
+        if size >= CHUNK or i == len(batch):
+            yield slice(first, i), np.frombuffer(bytes([GAP]).join(held), np.uint8)
+            held, first, size = [], i, 0
+
+
 def word_codes(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A code for each word of a text whose A-Z are lower-case already; never 0."""
     codes = SpanHasher(low)(starts, ends)
