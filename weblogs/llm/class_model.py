@@ -111,7 +111,11 @@ class Tokens:
 
 
 def neighbours(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """`(item, other, before, n)`: how often another item stands before or after each, all rows of an item in one partition."""
+    """How often another item stands after each (side `2 * item`) or before it (side `2 * item + 1`).
+
+    All sides, others and counts of an item lie in one partition, packed as arrays of many at once,
+    since every round of clustering reads them all.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +138,27 @@ def neighbours(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     found = docs.select("text").mapInArrow(count, "first int, second int, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
     sides = F.array(
-        F.struct(F.col("first").alias("item"), F.col("second").alias("other"), F.lit(0).alias("before")),
-        F.struct(F.col("second").alias("item"), F.col("first").alias("other"), F.lit(1).alias("before")),
+        F.struct((F.col("first") * 2).alias("side"), F.col("second").alias("other")),
+        F.struct((F.col("second") * 2 + 1).alias("side"), F.col("first").alias("other")),
     )
-    return stored(found.select(F.explode(sides).alias("s"), "n").select("s.*", "n").repartition("item"), "neighbours")
+    each = found.select(F.explode(sides).alias("s"), "n").select("s.*", "n")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= HELD:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = pa.Table.from_batches(held)
+        return pa.RecordBatch.from_pydict({c: pa.array([columns.column(c).to_numpy().tobytes()], pa.binary()) for c in columns.column_names})
+
+    by_item = each.repartition(F.expr("side div 2"))
+    return stored(by_item.mapInArrow(pack, "side binary, other binary, n binary"), "neighbours")
 
 
 def smoothed(transitions: np.ndarray) -> np.ndarray:
@@ -157,13 +178,12 @@ def exchanged(pairs: DataFrame, classes: np.ndarray, transitions: np.ndarray | N
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, transitions = shared.value
-        near = np.zeros((2, ITEMS * CLASSES))
+        near = np.zeros(2 * ITEMS * CLASSES)
         for batch in batches:
-            item, other, before, n = (batch.column(c).to_numpy() for c in ("item", "other", "before", "n"))
-            for side in (0, 1):
-                at = before == side
-                near[side] += np.bincount(item[at].astype(np.int64) * CLASSES + classes[other[at]], n[at], ITEMS * CLASSES)
-        after, ahead = near.reshape(2, ITEMS, CLASSES)
+            for row in zip(*(batch.column(c) for c in ("side", "other", "n"))):
+                side, other, n = (np.frombuffer(x.as_py(), kind) for x, kind in zip(row, (np.int32, np.int32, np.int64)))
+                near += np.bincount(side.astype(np.int64) * CLASSES + classes[other], n, len(near))
+        after, ahead = near.reshape(ITEMS, 2, CLASSES).transpose(1, 0, 2)
         here = np.flatnonzero(after.sum(axis=1) + ahead.sum(axis=1))
         best = classes[here]
         if transitions is not None:
