@@ -6,7 +6,7 @@ code generation and can be pushed into scans where Spark allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A timestamp is usable only when it is exactly `yyyy-MM-dd HH:mm:ss`; `\z`
@@ -53,6 +53,11 @@ def label_value(label: Column | str = "label") -> Column:
     return F.when(col_or_name(label) == 1, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def with_label(df: DataFrame, label: str = "label") -> DataFrame:
+    """`df` with a label column: logs fresh from production have none, and a missing label is normal."""
+    return df if label in df.columns else df.withColumn(label, F.lit(None).cast("bigint"))
+
+
 def class_name(value: Column | str) -> Column:
     """`SUSPICIOUS` for class 1, `NORMAL` for anything else, NULL included."""
     return F.when(col_or_name(value) == 1, F.lit("SUSPICIOUS")).otherwise(F.lit("NORMAL"))

@@ -196,10 +196,10 @@ def params_frame(spark: SparkSession, params: ModelParams) -> DataFrame:
     return spark.createDataFrame(rows, "term string, kind string, idf double, weight double")
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add `score` (intercept + weights . features) and `prediction` (1 when score > 0).
 
-    Every input column is kept; the pipeline's working columns are dropped.
+    Every input column is kept; the pipeline's working columns are dropped, but for those in `keep`.
     Request fields that `df` lacks count as NULL and are not added.
     """
     absent = {c: F.lit(None).cast("string") for c in REQUEST_FIELDS if c not in df.columns}
@@ -207,7 +207,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     out = out.withColumn("score", vector_to_array(F.col(RAW))[1]).withColumn(
         "prediction", (F.col("score") > 0).cast("int")
     )
-    return out.drop(*[c for c in WORK_COLUMNS if c in out.columns])
+    return out.drop(*[c for c in WORK_COLUMNS if c in out.columns and c not in keep])
 
 
 def save_model(model: PipelineModel, path: str, params: ModelParams | None = None) -> None:

@@ -54,13 +54,14 @@ def read_table_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], ddl)
 
 
-def _log_table_ddl() -> str:
+def log_table_ddl() -> str:
+    """The stored log table's columns: a record and its key."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields) + ", record_key bigint"
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """The log table's record columns (without the stored key)."""
-    return read_table_or_empty(spark, path, _log_table_ddl()).select(*LOG_COLUMN_NAMES)
+    return read_table_or_empty(spark, path, log_table_ddl()).select(*LOG_COLUMN_NAMES)
 
 
 def new_records(spark: SparkSession, records: DataFrame, table: DataFrame) -> DataFrame:
@@ -76,6 +77,13 @@ def new_records(spark: SparkSession, records: DataFrame, table: DataFrame) -> Da
     return incoming.alias("n").join(candidates.alias("t"), _same_record("n", "t"), "left_anti")
 
 
+def matching_records(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Those of `records` (with `record_key`) that equal a row of `log`, which needs no stored keys."""
+    keyed = log.select(*LOG_COLUMN_NAMES).withColumn("record_key", record_key())
+    candidates = keyed.join(records.select("record_key").distinct(), "record_key", "left_semi")
+    return records.alias("n").join(candidates.alias("t"), _same_record("n", "t"), "left_semi")
+
+
 def append_records(records: DataFrame, table_path: str) -> None:
     """Append records (with `record_key`) to the log table folder."""
     records.select(*LOG_COLUMN_NAMES, "record_key").write.mode("append").parquet(table_path)
@@ -107,7 +115,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     parsed = parse_lines(lines).cache()
     try:
         quarantined = quarantine(spark, bad_lines(parsed), quarantine_path)
-        table = read_table_or_empty(spark, table_path, _log_table_ddl())
+        table = read_table_or_empty(spark, table_path, log_table_ddl())
         fresh = new_records(spark, good_records(parsed), table).cache()
         try:
             appended = fresh.count()

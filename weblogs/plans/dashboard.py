@@ -12,6 +12,7 @@ from weblogs.operators.reports import report_suite, response_time_stats
 from weblogs.operators.sampling import sample_logs
 from weblogs.plans.scoring import print_predictions, saved_model
 from weblogs.sources import tables as T
+from weblogs.sources.jsonlines import read_json_lines
 
 
 def dashboard_tables(logs: DataFrame) -> DataFrame:
@@ -60,6 +61,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, sample_size: int = 200
     return dashboard_tables(logs)
 
 
+def json_lines_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard's reports straight from JSON Lines files: `(report, key, value)`.
+
+    A line that is not a record counts as a row without values. With no rows
+    at all, a message is printed and nothing is reported.
+    """
+    logs = read_json_lines(spark, path)
+    if logs.isEmpty():
+        print("no logs found; nothing to report")
+        return dashboard_tables(logs).limit(0).drop("rank")
+    return dashboard_tables(logs).drop("rank")
+
+
 def validate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate(T.request_log(spark, data_dir))
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.functions.columns import class_name, label_value
+from weblogs.functions.columns import class_name, label_value, with_label
 from weblogs.operators.dedupe import dedupe_records
 from weblogs.operators.sampling import sample_logs as _sample, stratified_split as _split
 from weblogs.sources.tables import request_log
 
 
 def extract_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_log(spark, data_dir).select("request_id", "label", label_value("label").alias("label_value"))
+    return with_label(request_log(spark, data_dir)).select("request_id", "label", label_value("label").alias("label_value"))
 
 
 def with_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_log(spark, data_dir).select("request_id", "label", class_name("label").alias("true_label"))
+    return with_label(request_log(spark, data_dir)).select("request_id", "label", class_name("label").alias("true_label"))
 
 
 def sample_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblogs.functions.columns import class_name
 from weblogs.model import evaluate as E
 from weblogs.model.pipeline import load_model as _load
 from weblogs.model.pipeline import load_params, model_from_params, params_frame, read_params, score
@@ -15,6 +16,7 @@ from weblogs.model.pipeline import save_model as _save
 from weblogs.operators.sampling import sample_logs, stratified_split
 from weblogs.session import new_work_dir, spread
 from weblogs.sources import tables as T
+from weblogs.sources.jsonlines import read_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,13 @@ def holdout_evaluation_given_model(spark: SparkSession, data_dir: str) -> DataFr
     return E.classification_report(score(saved_model(spark, data_dir), test))
 
 
+def score_json_lines(spark: SparkSession, path: str, model: PipelineModel) -> DataFrame:
+    """Score JSON Lines files, whose records may lack a label or other fields: `(request_id, score, true_label, predicted_label)`."""
+    logs = read_json_lines(spark, path).filter("corrupt_record is null").drop("corrupt_record")
+    scored = score(model, logs)
+    return scored.select("request_id", "score", class_name("label").alias("true_label"), class_name("prediction").alias("predicted_label"))
+
+
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model to a fresh folder and return its parameters read back from there."""
     path, _ = _save_and_reload(spark, data_dir)
@@ -131,7 +140,7 @@ def batch_score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): every log row with its score and prediction.
-def _scored_sql(source: str) -> str:
+def scored_sql(source: str) -> str:
     from weblogs.plans.text import RECORD_TEXT, STOP_WORDS_CTE, terms_sql
 
     return (
@@ -147,7 +156,7 @@ def _scored_sql(source: str) -> str:
     )
 
 
-_SCORED = _scored_sql("request_log")
+_SCORED = scored_sql("request_log")
 _N = "sum(CASE WHEN label = 1 THEN 0 ELSE 1 END)"
 
 
@@ -207,11 +216,11 @@ _TEST_ROWS = (
     "label NULLS FIRST) AS rn, count(*) OVER (PARTITION BY CASE WHEN label = 1 THEN 1 ELSE 0 END) AS cnt "
     "FROM request_log) WHERE rn <= floor(0.2 * cnt + 0.5))"
 )
-HOLDOUT_EVALUATION_GIVEN_MODEL_SQL = _report_sql(_scored_sql(_TEST_ROWS))
-_SAMPLE_ORDER = _TEST_ROWS.split("ORDER BY ", 1)[1].split(") AS rn", 1)[0]
-_SAMPLE_200 = f"(SELECT * FROM request_log ORDER BY {_SAMPLE_ORDER} LIMIT 200)"
-_SAMPLE_1000 = f"(SELECT * FROM request_log ORDER BY {_SAMPLE_ORDER} LIMIT 1000)"
-DASHBOARD_SAMPLE_SCORING_SQL = PREDICTION_TABLE_SQL.replace(_SCORED, _scored_sql(_SAMPLE_200))
-BATCH_SCORE_SAMPLE_SQL = PREDICTION_SUMMARY_SQL.replace(_SCORED, _scored_sql(_SAMPLE_1000))
+HOLDOUT_EVALUATION_GIVEN_MODEL_SQL = _report_sql(scored_sql(_TEST_ROWS))
+SAMPLE_ORDER_SQL = _TEST_ROWS.split("ORDER BY ", 1)[1].split(") AS rn", 1)[0]
+_SAMPLE_200 = f"(SELECT * FROM request_log ORDER BY {SAMPLE_ORDER_SQL} LIMIT 200)"
+_SAMPLE_1000 = f"(SELECT * FROM request_log ORDER BY {SAMPLE_ORDER_SQL} LIMIT 1000)"
+DASHBOARD_SAMPLE_SCORING_SQL = PREDICTION_TABLE_SQL.replace(_SCORED, scored_sql(_SAMPLE_200))
+BATCH_SCORE_SAMPLE_SQL = PREDICTION_SUMMARY_SQL.replace(_SCORED, scored_sql(_SAMPLE_1000))
 SAVE_MODEL_SQL = "SELECT DISTINCT term, kind, idf, weight FROM model_params"
 LOAD_MODEL_SQL = SAVE_MODEL_SQL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weblogs.functions import text as X
 from weblogs.functions.columns import clean_text as _clean
 from weblogs.model.pipeline import FEATURES, KEPT, TERMS, featurizer, read_params, vectorizer_stages
+from weblogs.model.explain import nonzero_entries, vocabulary_column
 from weblogs.model.train import fit_vocabulary as _fit_vocabulary
 from weblogs.model.train import idf_column
 from weblogs.schema import REQUEST_FIELDS
@@ -75,12 +76,9 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     params = read_params(T.model_params(spark, data_dir))
     pipe = PipelineModel(featurizer(None, params.stop_words).stages + vectorizer_stages(params.terms, params.idf))
-    vocab = F.array(*[F.lit(t) for t in params.terms])
-    sparse = f"{FEATURES} struct<indices: array<int>, values: array<double>>"
     vec = pipe.transform(spread(T.request_log(spark, data_dir)).select("request_id", *REQUEST_FIELDS))
-    entries = vec.select("request_id", F.from_json(F.to_json(F.struct(FEATURES)), sparse)[FEATURES].alias("_x"))
-    pairs = entries.select("request_id", F.inline(F.arrays_zip("_x.indices", "_x.values")))
-    return pairs.filter("values <> 0").select("request_id", vocab[F.col("indices")].alias("term"), F.col("values").alias("weight"))
+    pairs = vec.select("request_id", F.inline(nonzero_entries(FEATURES)))
+    return pairs.select("request_id", vocabulary_column(params.terms)[F.col("indices")].alias("term"), F.col("values").alias("weight"))
 
 
 # Reference SQL (DuckDB dialect) over views named as the tables.

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -29,6 +30,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/weblogs-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet below the shared folder, and read again.
+
+    That cuts a job's lineage: a lost executor then costs the running stage
+    only, and several readers share what was computed once.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least `min_partitions` tasks for CPU-heavy per-row work.
 
