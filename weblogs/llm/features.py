@@ -24,6 +24,8 @@ SIZE = 1 << BITS
 WEIGHTS = 2 * SIZE + 11
 # Labelled rows that a classifier is fitted on, at most.
 SAMPLE_ROWS = 2400
+# Entries of the examples that are summed at once.
+BLOCK = 1 << 19
 _FIELD = np.uint32(0x9E3779B1)
 
 
@@ -69,17 +71,30 @@ class Examples:
     """
 
     def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], min_rows: int = 8):
-        row = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-        buckets = np.concatenate([b for b, _ in rows])
-        common = np.bincount(buckets, minlength=WEIGHTS) >= min_rows
-        keep = common[buckets]
+        found_in = np.zeros(WEIGHTS, np.int32)
+        for buckets, _ in rows:
+            found_in[buckets] += 1
+        common = found_in >= min_rows
         self.used = np.flatnonzero(common)
-        self.column = (np.cumsum(common) - 1)[buckets[keep]]
-        self.row, self.values = row[keep], np.concatenate([v for _, v in rows])[keep]
+        place = (np.cumsum(common) - 1).astype(np.int32)
+        kept = [common[b] for b, _ in rows]
+        self.column = np.concatenate([place[b[k]] for (b, _), k in zip(rows, kept)])
+        self.values = np.concatenate([v[k] for (_, v), k in zip(rows, kept)])
+        self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [k.sum() for k in kept])
         self.count = len(rows)
 
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Entries in blocks, so that sums over all of them need little memory besides."""
+        for at in range(0, len(self.row), BLOCK):
+            yield tuple(x[at : at + BLOCK] for x in (self.row, self.column, self.values))
+
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return bias + np.bincount(self.row, weights[self.column] * self.values, minlength=self.count)
+        return bias + sum((np.bincount(r, weights[c] * v, self.count) for r, c, v in self._blocks()), np.zeros(self.count))
+
+    def slopes(self, by_score: np.ndarray) -> np.ndarray:
+        """The derivative by each weight, given that by each example's score."""
+        size = len(self.used)
+        return sum((np.bincount(c, by_score[r] * v, size) for r, c, v in self._blocks()), np.zeros(size))
 
     def fit(
         self,
@@ -99,7 +114,7 @@ class Examples:
         for step in range(1, steps + 1):
             by_score = slope(self.scores(theta[:-1], theta[-1]))
             gradient = np.append(
-                np.bincount(self.column, by_score[self.row] * self.values, minlength=len(self.used)) + l2 * theta[:-1],
+                self.slopes(by_score) + l2 * theta[:-1],
                 by_score.sum(),
             )
             first = 0.9 * first + 0.1 * gradient
@@ -137,7 +152,9 @@ def sampled_profiles(marked: DataFrame, limit: int, seed: int = 0) -> tuple[np.n
     spread = chosen.repartition(8)
     found = spread.mapInArrow(_profile_rows, "mark int, buckets array<int>, values array<float>").toArrow()
     marks = found.column("mark").to_numpy()
-    rows = [(np.asarray(b, np.uint32), np.asarray(v, np.float32)) for b, v in zip(*(_lists(found, c) for c in ("buckets", "values")))]
+    buckets, values = _lists(found, "buckets"), _lists(found, "values")
+    del found
+    rows = [(b.astype(np.int32, copy=False).view(np.uint32), v.astype(np.float32, copy=False)) for b, v in zip(buckets, values)]
     order = sorted(range(len(rows)), key=lambda i: (int(marks[i]), len(rows[i][0]), rows[i][0].tobytes(), rows[i][1].tobytes()))
     return marks[order], [rows[i] for i in order]
 
@@ -154,6 +171,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
 
 
 def _lists(table: pa.Table, name: str) -> list[np.ndarray]:
-    column = table.column(name).combine_chunks()
-    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return [x.values.to_numpy() if x.values is not None else np.zeros(0) for chunk in chunks for x in chunk]
+    return [x.values.to_numpy() if x.values is not None else np.zeros(0) for chunk in table.column(name).chunks for x in chunk]
