@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblogs.session import stored
+
 LEAST_SHARED = 100
 RECORDS_PER_FILE = 6000
 END = "\r\n\r\n"
@@ -56,7 +58,9 @@ def _record(kind: str, headers: dict[str, Column | str], block: Column) -> Colum
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write the captures of `(page_id, url, html)` rows as `.gz` archives below `path`; `date` is stated as their time."""
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html"), F.monotonically_increasing_id().alias("row"))
+    # Rows are numbered once and written: if Spark read a shuffled table twice, it could number it differently each time.
+    numbered = pages.select("page_id", "url", payload.alias("html"), F.monotonically_increasing_id().alias("row"))
+    pages = stored(numbered, "numbered-pages", "zstd")
     pages = pages.withColumn("digest", F.sha2("html", 256)).withColumn("size", F.octet_length("html"))
     rank = F.struct(F.isnull("page_id").alias("last"), "page_id", "row")
     firsts = pages.filter(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min(rank).alias("first"))
