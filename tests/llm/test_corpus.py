@@ -281,6 +281,31 @@ def test_packing_loses_nothing(docs, empty):
     assert packing.packed(empty, ranks).count() == 0
 
 
+def test_long_white_space_keeps_its_ids(spark):
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = packing.tiktoken.Encoding("test", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    r = random.Random(8)
+    for _ in range(300):
+        text = "".join(r.choice(["a", "é", "x1", "!", " ", "   ", "\n", "\n\n\n", "\t ", "\u3000 ", "\x1c"]) * r.randrange(4) for _ in range(12))
+        assert packing.encoded(encoding, text, long_run=3) == encoding.encode_ordinary(text)
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"]
+    rows = packing.packed(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), ranks).collect()
+    token = {rank: data for data, rank in ranks.items()}
+    parts = {}
+    for row in rows:
+        ids = np.frombuffer(row.ids, np.uint16)
+        parts |= {(d, p): ids[s:e].tolist() for d, p, s, e in zip(row.doc_ids, row.parts, row.cu_seqlens, row.cu_seqlens[1:])}
+    for doc_id, text in enumerate(texts):
+        ids = [i for key in sorted(parts) if key[0] == doc_id for i in parts[key]]
+        assert b"".join(token[i] for i in ids[:-1]).decode() == text
+
+
+def test_large_vocabularies_take_wider_ids(spark):
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 70_000}
+    row = packing.packed(spark.createDataFrame([(1, "abc")], "doc_id bigint, text string"), ranks, row_tokens=4).first()
+    assert np.frombuffer(row.ids, packing.id_type(ranks)).tolist() == [70_000, 99, 70_001, 70_001]
+
+
 def test_best_fit_takes_the_fullest_row():
     assert packing.best_fit([5, 7, 3, 2, 10], 10) == [[4], [1, 2], [0, 3]]
 
@@ -301,6 +326,17 @@ def test_archives_round_trip(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "none"))
 
 
+def test_archives_of_a_shuffled_table_keep_every_payload(spark, tmp_path):
+    pages = [(i, f"http://a.example/{i}", f"<p>{i % 40}</p>" * 40) for i in range(400)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(7).repartition(5)
+    warc.write_archives(table, str(tmp_path / "w"))
+    found = {r.metadata.page_id: r for r in warc.captures(warc.read_records(spark, str(tmp_path / "w"))).collect()}
+    payload = {i: r.response.payload for i, r in found.items()}
+    for i, _, html in pages:
+        assert found[i].original == (i % 40 if i >= 40 else None)
+        assert payload[i if i < 40 else found[i].original].decode() == html
+
+
 def test_shards_share_slots_evenly_and_move_little(docs, empty):
     names = [f"s{i}" for i in range(10)]
     table = shards.filled_table(names, 1009)

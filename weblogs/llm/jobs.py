@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from weblogs.llm import class_model, collocations, decontamination, features, language, mixing, near_duplicates, packing, positive_unlabelled, quality_rules, repeats, warc
 from weblogs.llm import shards as sharding
-from weblogs.llm.storage import stored
-from weblogs.session import new_work_dir
+from weblogs.session import new_work_dir, stored
 from weblogs.sources.tables import read_table
 
 
