@@ -26,14 +26,17 @@ def test_job_matches_reference_sql(spark, request, name, folder):
 
 def test_template_matching_rules(spark):
     templates = spark.createDataFrame(
-        [("/a/{id}", "GET", 1, 2), ("/a/{id}/b", "PUT", 3, 4), ("/a/list", "GET", 5, 6), ("/v2/x{id}", "GET", 7, 8)],
+        [("/a/{id}", "GET", 1, 2), ("/a/{id}/b", "PUT", 3, 4), ("/a/list", "GET", 5, 6), ("/v2/x{id}", "GET", 7, 8),
+         ("/s/1{id}2/{id}", "GET", 1, 2), ("/s/{id}*", "GET", 1, 2)],
         "path_template string, method string, normal_min_ms bigint, normal_max_ms bigint",
     )
-    paths = ["/a/12", "/a/12?x=1", "/a/{id}", "/A/12", "/a/12/b", "/a/list", "/a/12/c", "/a/", None, "/v2/x99", "/a/1a"]
+    paths = ["/a/12", "/a/12?x=1", "/a/{id}", "/A/12", "/a/12/b", "/a/list", "/a/12/c", "/a/", None, "/v2/x99", "/a/1a",
+             "/v3/x99", "/s/152/7", "/s/12/7", "/s/15/7", "/s/*", "/a/*", "/s/5*"]
     logs = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "request_id int, endpoint string")
     got = {r["request_id"]: r["path_template"] for r in E.match_endpoint_templates(logs, templates).collect()}
     assert [got[i] for i in range(len(paths))] == [
-        "/a/{id}", "/a/{id}", None, None, "/a/{id}/b", "/a/list", None, None, None, "/v2/x{id}", None
+        "/a/{id}", "/a/{id}", None, None, "/a/{id}/b", "/a/list", None, None, None, "/v2/x{id}", None,
+        None, "/s/1{id}2/{id}", None, None, None, None, "/s/{id}*"
     ]
 
 

@@ -1,10 +1,9 @@
 """Lookup joins that attach account, endpoint-template and attack-pattern attributes.
 
 The lookups are many-to-one and every log row is kept, so these are left
-joins. Each lookup is broadcast only after its row count is proven small; a
-larger one falls back to a shuffle join, where adaptive execution splits the
-hot keys (a monitoring account or the health path can hold a large share of
-all rows).
+joins. Spark broadcasts a lookup whose size is below its broadcast threshold; a
+larger one takes a shuffle join, where adaptive execution splits the hot keys (a
+monitoring account or the health path can hold a large share of all rows).
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblogs.functions.columns import hour_of_day
+from weblogs.functions.columns import hour_of_day, is_error
 
 
 def enrich_with_users(logs: DataFrame, users: DataFrame) -> DataFrame:
@@ -39,10 +38,11 @@ def enrich_with_users(logs: DataFrame, users: DataFrame) -> DataFrame:
 
 def requests_by_department(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Rows per department of the requesting account, taken from the user lookup."""
-    enriched = enrich_with_users(logs.select("user"), users)
+    per_user = logs.groupBy("user").agg(F.count(F.lit(1)).alias("requests"))
     return (
-        enriched.groupBy("department")
-        .agg(F.count(F.lit(1)).alias("count"))
+        enrich_with_users(per_user, users)
+        .groupBy("department")
+        .agg(F.sum("requests").alias("count"))
         .orderBy(F.desc("count"), F.asc_nulls_last("department"))
     )
 
@@ -59,39 +59,45 @@ def _shape_key(path: Column) -> Column:
     return F.regexp_replace(path, "[0-9]+", "#")
 
 
-def templates_lookup(endpoints: DataFrame) -> DataFrame:
-    """Path templates with their join key and the exact regular expression they stand for.
+def _digit_runs(path: Column) -> Column:
+    # A `*` of the path itself is no digit; only markers become one.
+    marked = F.replace(F.replace(path, F.lit("*"), F.lit("/")), F.lit("{id}"), F.lit("*"))
+    return F.regexp_extract_all(marked, F.lit("[0-9*]+"), F.lit(0))
 
-    `{id}` stands for one or more ASCII digits; everything else is literal.
-    """
+
+def templates_lookup(endpoints: DataFrame) -> DataFrame:
+    """Path templates with their join key and their runs of digits, in which `*` stands for `{id}`."""
     t = F.col("path_template")
     return endpoints.select(
         t.alias("_template"),
         _shape_key(F.replace(t, F.lit("{id}"), F.lit("0"))).alias("_tkey"),
-        F.concat(F.lit(r"^\Q"), F.replace(t, F.lit("{id}"), F.lit(r"\E[0-9]+\Q")), F.lit(r"\E\z")).alias("_trx"),
+        _digit_runs(t).alias("_truns"),
         F.col("method").alias("template_method"),
         "normal_min_ms",
         "normal_max_ms",
     )
 
 
+def _same_run(run: Column, wanted: Column) -> Column:
+    # A run that is part marker, part literal digits, is rare; only that one takes a pattern.
+    mixed = F.call_function("like", run, F.replace(wanted, F.lit("*"), F.lit("_%")))
+    return (wanted == "*") | (wanted == run) | (F.contains(wanted, F.lit("*")) & mixed)
+
+
 def match_endpoint_templates(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Add `path_template`, `template_method`, `normal_min_ms` and `normal_max_ms`.
 
     A path matches a template when, cut before its first `?`, it equals the
     template with each `{id}` replaced by digits; case matters. The join is
-    an equi-join on the digit-run shape of the path plus an exact regular
-    expression check, so no row is ever paired with every template. Rows with
-    no matching template, or a NULL endpoint, get NULLs.
+    an equi-join on the path with its runs of digits blanked out, so no row is
+    ever paired with every template; the runs are then compared one by one.
+    Rows with no matching template, or a NULL endpoint, get NULLs.
     """
-    lookup = templates_lookup(endpoints)
-    with_key = logs.withColumn("_path", request_path("endpoint")).withColumn("_pkey", _shape_key(F.col("_path")))
-    joined = with_key.join(
-        lookup,
-        (F.col("_pkey") == F.col("_tkey")) & F.regexp_like(F.col("_path"), F.col("_trx")),
-        "left",
-    )
-    return joined.withColumnRenamed("_template", "path_template").drop("_path", "_pkey", "_tkey", "_trx")
+    path = request_path("endpoint")
+    with_key = logs.withColumn("_pkey", _shape_key(path)).withColumn("_pruns", _digit_runs(path))
+    same_runs = F.forall(F.arrays_zip("_pruns", "_truns"), lambda r: _same_run(r["_pruns"], r["_truns"]))
+    joined = with_key.join(templates_lookup(endpoints), (F.col("_pkey") == F.col("_tkey")) & same_runs, "left")
+    return joined.withColumnRenamed("_template", "path_template").drop("_pkey", "_pruns", "_tkey", "_truns")
 
 
 def enrich_with_pattern_actions(logs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -105,9 +111,7 @@ def enrich_with_pattern_actions(logs: DataFrame, patterns: DataFrame) -> DataFra
 
 def error_frequency_by_endpoint_template(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Error rows per (path template, status code); unmatched paths form the NULL template."""
-    errors = logs.select("endpoint", "status_code").filter(
-        F.col("status_code").startswith("4") | F.col("status_code").startswith("5")
-    )
+    errors = logs.select("endpoint", "status_code").filter(is_error())
     return (
         match_endpoint_templates(errors, endpoints)
         .groupBy("path_template", "status_code")
