@@ -38,6 +38,12 @@ def event_time(ts: Column | str = "timestamp") -> Column:
     return F.when(t.rlike(_TS_SHAPE), t.try_cast("timestamp_ntz"))
 
 
+def event_hour(ts: Column | str = "timestamp") -> Column:
+    """Start of the clock hour, date included, of a log timestamp; NULL for missing or malformed text."""
+    hour = F.to_timestamp_ntz(F.concat(F.substring(ts, 1, 13), F.lit(":00:00")))
+    return F.when(event_time(ts).isNotNull(), hour)
+
+
 def hour_of_day(ts: Column | str = "timestamp") -> Column:
     """Hour 0-23 of a log timestamp; NULL for missing or malformed text."""
     return F.hour(event_time(ts)).cast("int")
@@ -48,6 +54,11 @@ def log_date(ts: Column | str = "timestamp") -> Column:
     return F.to_date(event_time(ts))
 
 
+def route(endpoint: Column | str = "endpoint") -> Column:
+    """The path before any `?`, with `{id}` for each part after a slash that is only ASCII digits."""
+    return F.regexp_replace(F.substring_index(endpoint, "?", 1), r"(?<=/)[0-9]+(?=/|\z)", "{id}")
+
+
 def label_value(label: Column | str = "label") -> Column:
     """Training class: 1 when the label is 1, else 0 (a missing label is normal)."""
     return F.when(col_or_name(label) == 1, F.lit(1)).otherwise(F.lit(0)).cast("int")
