@@ -6,14 +6,14 @@ connected components of those links.
 
 Equal shingle sets form one class, so exact copies, however many, cost one
 signature row. Signature bands put similar classes into common buckets. The
-classes of a small bucket are compared with each other; those of a large one
-with its hub, the class that meets the most others. That joins a group of near
-copies without pairing all its members.
-
-Two classes that the hub does not join can still be linked. Jaccard distance is
-a metric, so both then differ from the hub in some of the same shingles, and in
-how many follows from their sizes. Classes are therefore matched by the rarest
-shingles in which they differ from the hub (prefix filtering), which finds every
+classes of a small bucket are compared with each other. Those of a large one
+are compared with the class nearest to the middle of all, which joins a group of
+near copies without pairing its members.
+
+Two classes that this one does not join can still be linked. Both then differ
+from the middle in some of the same shingles, and in how many follows from
+their sizes. Classes are therefore matched by the rarest shingles in which they
+differ from it (prefix filtering), which finds every
 such link. Every candidate is confirmed on the full sets. Lower shares take more
 bands, 25 for 85% and 37 for 80%, so that a link is missed by all of them in
 fewer than one of two million cases.
@@ -125,53 +125,78 @@ def buckets(classes: DataFrame) -> DataFrame:
 
 
 def hub_meetings(shared: DataFrame) -> DataFrame:
-    """Distinct `(hub, node, n_hub, n_node)`: each class of a large bucket with the bucket's hub, and their sizes."""
+    """Distinct `(hub, node, n_node)`: each class of a large bucket, itself included, with the bucket's hub, and its size."""
     large = shared.filter(F.col("size") > SMALL_BUCKET)
     reach = large.groupBy("node").agg(F.sum("size").alias("reach"))
-    hubs = large.join(reach, "node").groupBy("key").agg(F.max_by(F.struct("node", "n_shingles"), F.struct("reach", "node")).alias("hub"))
-    met = large.join(hubs, "key").filter("node <> hub.node")
-    return met.select(F.col("hub.node").alias("hub"), "node", F.col("hub.n_shingles").alias("n_hub"), F.col("n_shingles").alias("n_node")).distinct()
+    hubs = large.join(reach, "node").groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("hub"))
+    return large.join(hubs, "key").select("hub", "node", F.col("n_shingles").alias("n_node")).distinct()
 
 
-def candidate_pairs(shared: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs `(a, b)` within small buckets or with a hub, close enough in size to be linked."""
+def candidate_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs `(a, b)` within small buckets, close enough in size to be linked."""
     small = shared.filter(F.col("size") <= SMALL_BUCKET)
     within = small.alias("x").join(small.alias("y"), "key").filter("x.node < y.node")
-    within = within.select("x.node", "y.node", "x.n_shingles", "y.n_shingles").toDF("a", "b", "n_a", "n_b")
-    met = within.unionByName(meetings.toDF("a", "b", "n_a", "n_b"))
-    near = met.filter(percent * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b"))
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    near = within.filter(f"{percent} * greatest(x.n_shingles, y.n_shingles) <= 100 * least(x.n_shingles, y.n_shingles)")
+    return near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
-def pairs_beside_hubs(meetings: DataFrame, sets: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of classes that met the same hub, are in different groups so far, and can still be linked.
+def _either(x: str, y: str) -> Column:
+    return F.concat(F.array_except(x, y), F.array_except(y, x))
+
+
+def around_centres(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The classes that met a hub, by how they differ from the centre of their group, and which are linked with its middle class.
+
+    The centre holds the shingles that more than half of the classes hold. It
+    need not be a class itself. Let `d` be the shingles in which a class differs from it,
+    and `excess` be `(100 + percent) * |d| - (100 - percent) * n_node`. Classes `x`
+    and `y` are linked when they share at least `(excess_x + excess_y) / (2 *
+    (100 + percent))` of those. The middle class has the least excess, `least`.
 
-    `groups` has `(a, b)` as `connected` returns them. With `s = (100 - percent)
-    / (100 + percent)`, sets `x` and `y` are linked when they differ in at most
-    `s * (|x| + |y|)` shingles. Let `dx` and `dy` be the shingles in which they
-    differ from the hub `h`. Linked sets then share at least
-    `(|dx| + |dy| - s * (|x| + |y|)) / 2` of those. As one of the two is not
-    linked with the hub, this is at least `(|dx| + s * (|h| - |x|)) / 2` for its
-    partner `x`, and `(|dx| - s * (|h| + |x|)) / 2` for itself.
+    Returns `(hub, node, n_node, d, excess, least, middle, apart)`, where `apart` tells
+    that the class is not linked with `middle`.
     """
-    slack = (100 - percent) / (100 + percent)
     hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("h"))
     both = meetings.join(hub, "hub").join(sets, "node")
-    other = both.select("hub", "node", "n_hub", "n_node", F.concat(F.array_except("shingles", "h"), F.array_except("h", "shingles")).alias("d"))
-    other = other.join(groups.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
-    n, spare = F.size("d"), F.lit(slack) * (F.col("n_hub") + F.col("n_node"))
+    both = stored(both.select("hub", "node", "n_node", _either("shingles", "h").alias("from_hub")), "differences")
+    members = both.groupBy("hub").agg(F.count("*").alias("members"))
+    counts = both.select("hub", F.explode("from_hub").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("rows"))
+    usual = counts.join(members, "hub").filter("2 * rows > members").groupBy("hub").agg(F.collect_list("shingle").alias("usual"))
+    moved = both.join(usual, "hub", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    moved = moved.select("hub", "node", "n_node", _either("from_hub", "usual").alias("d"))
+    moved = stored(moved.withColumn("excess", (100 + percent) * F.size("d") - (100 - percent) * F.col("n_node")), "differences")
+    middle = moved.groupBy("hub").agg(F.min_by(F.struct("node", "n_node", "d", "excess"), F.struct("excess", "node")).alias("m"))
+    differ = F.size("d") + F.size("m.d") - 2 * F.size(F.array_intersect("d", "m.d"))
+    apart = (100 + percent) * differ > (100 - percent) * (F.col("n_node") + F.col("m.n_node"))
+    return stored(moved.join(middle, "hub").select(*moved.columns, F.col("m.excess").alias("least"), F.col("m.node").alias("middle"), apart.alias("apart")), "centred")
+
+
+def pairs_beside_middles(centred: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of classes that met the same hub, are in different groups so far, and can still be linked.
+
+    `groups` has `(a, b)` as `connected` returns them. One of the two is not
+    linked with the middle class, so its excess is above `-least`, and no excess is below
+    `least`. That bounds from below how many differences a class shares with its
+    partner, so the rarest ones suffice to find it. The first difference that two
+    classes share also leaves enough behind it in both.
+    """
+    twice = 2 * (100 + percent)
+    n = F.size("d")
 
-    def depth(common: Column) -> Column:
-        return n + 1 - F.greatest(F.ceil(common / 2 - 1e-6), F.lit(1))
+    def depth(excess: Column) -> Column:
+        return n + 1 - F.greatest(F.ceil(excess / twice), F.lit(1))
 
-    other = other.select(
+    named = centred.join(groups.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
+    other = named.select(
         "hub",
         "node",
         "n_node",
         F.coalesce("root", "node").alias("root"),
-        (n > spare - 1e-6).alias("apart"),
-        depth(n + F.lit(slack) * (F.col("n_hub") - F.col("n_node"))).alias("to_apart"),
-        depth(n - spare).alias("to_joined"),
+        "apart",
+        "excess",
+        n.alias("n"),
+        depth(F.col("excess") - F.col("least")).alias("to_apart"),
+        depth(F.col("excess") + F.col("least")).alias("to_joined"),
         F.explode("d").alias("shingle"),
     )
     other = stored(other, "differences")
@@ -181,6 +206,7 @@ def pairs_beside_hubs(meetings: DataFrame, sets: DataFrame, groups: DataFrame, c
     ranked = stored(ranked.filter("place <= to_apart or (apart and place <= to_joined)").drop("rows", "any_apart"), "ranked")
     matched = F.expr(
         "x.root <> y.root and y.place <= y.to_apart and if(y.apart, x.node < y.node and x.place <= x.to_apart, x.place <= x.to_joined)"
+        f" and {twice} * (least(x.n - x.place, y.n - y.place) + 1) >= x.excess + y.excess"
         f" and {percent} * greatest(x.n_node, y.n_node) <= 100 * least(x.n_node, y.n_node)"
     )
     met = ranked.filter("apart").alias("x").join(ranked.alias("y"), ["hub", "shingle"]).filter(matched)
@@ -264,11 +290,12 @@ def with_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     shared = buckets(classes)
     meetings = stored(hub_meetings(shared), "meetings")
-    pairs = stored(candidate_pairs(shared, meetings, percent), "pairs")
-    nodes = [pairs.select(F.explode(F.array("a", "b")).alias("node")), meetings.select(F.explode(F.array("hub", "node")).alias("node"))]
-    sets = shingle_sets(docs, classes, nodes[0].unionByName(nodes[1]))
-    roots = connected(confirmed_links(sets, pairs, percent))
-    rest = stored(pairs_beside_hubs(meetings, sets, roots, pairs, percent), "pairs")
+    pairs = stored(candidate_pairs(shared, percent), "pairs")
+    sets = shingle_sets(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(meetings.select("node")))
+    centred = around_centres(meetings, sets, percent)
+    middles = centred.filter("not apart and node <> middle").select(F.least("node", "middle").alias("a"), F.greatest("node", "middle").alias("b"))
+    roots = connected(confirmed_links(sets, pairs, percent).unionByName(middles))
+    rest = stored(pairs_beside_middles(centred, roots, pairs, percent), "pairs")
     roots = connected(roots.unionByName(confirmed_links(sets, rest, percent)))
     named = classes.select("set_a", "set_b", "node", "doc_id").join(roots.select(F.col("a").alias("root"), F.col("b").alias("node")), "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))
