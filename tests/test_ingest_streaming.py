@@ -153,3 +153,20 @@ def test_stream_error_windows_follow_the_lateness_rule(spark, lines, batches, tm
                 w = r["et"].replace(minute=r["et"].minute // 10 * 10, second=0)
                 expect[(w, s)] = expect.get((w, s), 0) + 1
     assert got == expect
+
+
+def test_a_long_backlog_takes_few_steps(spark, lines, tmp_path):
+    # Made up for the test: 40 batches of one line each.
+    backlog = spark.range(40).select(
+        F.col("id").alias("batch_id"),
+        F.lit(0).cast("long").alias("line_no"),
+        F.timestamp_seconds(F.col("id") * 60).alias("received_at"),
+        F.lit("c1").alias("collector"),
+        F.format_string('{"request_id": "r%d"}', "id").alias("line"),
+    )
+    table, progress = str(tmp_path / "t"), str(tmp_path / "p")
+    steps = ingest_in_arrival_order(spark, backlog, table, str(tmp_path / "q"), progress, batches_per_step=3)
+    assert steps == 4
+    assert read_log_table(spark, table).count() == 40
+    done = spark.read.parquet(progress).groupBy("step").agg(F.min("batch_id"), F.max("batch_id")).orderBy("step").collect()
+    assert [tuple(r) for r in done] == [(1, 0, 2), (2, 3, 8), (3, 9, 20), (4, 21, 39)]

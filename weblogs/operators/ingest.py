@@ -150,7 +150,9 @@ def ingest_in_arrival_order(
     """Ingest landed batches in order of arrival, recording progress after each step.
 
     Batches (lines sharing `batch_id`) are taken in order of `received_at`,
-    then `batch_id`, up to `batches_per_step` at a time. After a step's
+    then `batch_id`: up to `batches_per_step` in the first step, and in each
+    further step twice as many as before, so a long backlog takes few steps
+    and the log table is searched few times. After a step's
     records and bad lines are written, its batch ids are appended to the
     progress table. A run stopped at any point (even mid-step) resumes after
     the last recorded step; a step replayed after a stop appends nothing it
@@ -167,14 +169,12 @@ def ingest_in_arrival_order(
             .agg(F.min("received_at").alias("received_at"))
             .join(done.select("batch_id"), "batch_id", "left_anti")
         )
-        chosen = pending.orderBy("received_at", "batch_id").limit(batches_per_step).collect()
+        chosen = pending.orderBy("received_at", "batch_id").limit(batches_per_step << steps).collect()
         if not chosen:
             break
-        ids = [r["batch_id"] for r in chosen]
-        ingest_lines(spark, lines.filter(F.col("batch_id").isin(ids)), table_path, quarantine_path)
-        spark.createDataFrame(
-            [(r["batch_id"], r["received_at"], step) for r in chosen], PROGRESS_DDL
-        ).write.mode("append").parquet(progress_path)
-        log.info("step %d: ingested %d batches", step, len(ids))
+        taken = spark.createDataFrame([(r["batch_id"], r["received_at"], step) for r in chosen], PROGRESS_DDL)
+        ingest_lines(spark, lines.join(F.broadcast(taken.select("batch_id")), "batch_id", "left_semi"), table_path, quarantine_path)
+        taken.write.mode("append").parquet(progress_path)
+        log.info("step %d: ingested %d batches", step, len(chosen))
         steps += 1
     return steps
