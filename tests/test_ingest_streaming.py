@@ -170,3 +170,16 @@ def test_a_long_backlog_takes_few_steps(spark, lines, tmp_path):
     assert read_log_table(spark, table).count() == 40
     done = spark.read.parquet(progress).groupBy("step").agg(F.min("batch_id"), F.max("batch_id")).orderBy("step").collect()
     assert [tuple(r) for r in done] == [(1, 0, 2), (2, 3, 8), (3, 9, 20), (4, 21, 39)]
+
+
+@pytest.fixture(scope="module")
+def small_files(spark, lines, tmp_path_factory):
+    """The landed lines in 70 small files."""
+    landing = str(tmp_path_factory.mktemp("small-files") / "landing")
+    lines.repartition(70).write.parquet(landing)
+    return landing
+
+
+def test_report_counts_take_many_small_files_at_once(spark, small_files, tmp_path):
+    out = S.StreamPaths(str(tmp_path / "r"), str(tmp_path / "c"))
+    assert S.stream_report_counts(spark, small_files, out).lastProgress["batchId"] == 0

@@ -2,10 +2,11 @@
 
 The source is a folder where collectors land files of raw lines
 (`batch_id, line_no, received_at, collector, line`), taken in arrival
-(modification-time) order. Jobs whose result does not depend on how
-batches are grouped take up to `files_per_trigger` files per micro-batch;
-the windowed error counts, whose lateness rule is defined per landed batch,
-take exactly one.
+(modification-time) order. A micro-batch takes files of up to
+`bytes_per_trigger` together, so the number of micro-batches follows the
+amount of data and not the number of files. No result depends on how
+batches are grouped: the windowed error counts, whose lateness rule is
+defined per landed batch, tell the batches of a micro-batch apart.
 
 A record is delivered again when a batch is replayed or a collector
 retries; each job counts a record once by keeping a 128-bit key of every
@@ -22,7 +23,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,11 +38,15 @@ log = logging.getLogger(__name__)
 LINES_DDL = "batch_id bigint, line_no bigint, received_at timestamp_ntz, collector string, line string"
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of landed lines, one landed file per micro-batch by default."""
+# Compressed bytes of landed files that one micro-batch takes.
+BYTES_PER_TRIGGER = 128 << 20
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """A stream of landed lines, files of up to `bytes_per_trigger` (but at least one) per micro-batch."""
     return (
         spark.readStream.schema(LINES_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
@@ -80,7 +85,7 @@ def stream_ingest(
     table: StreamPaths,
     quarantine: StreamPaths,
     available_now: bool = True,
-    files_per_trigger: int = 64,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Append each new distinct record to the log table and each bad line to the quarantine.
 
@@ -90,7 +95,7 @@ def stream_ingest(
     keep running.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
+    records = distinct_records(landed_lines(spark, landing_dir, bytes_per_trigger))
     q1 = (
         records.writeStream.format("parquet")
         .option("path", table.output)
@@ -99,7 +104,7 @@ def stream_ingest(
         .trigger(**trigger)
         .start()
     )
-    bad = bad_lines(parse_lines(landed_lines(spark, landing_dir, files_per_trigger)))
+    bad = bad_lines(parse_lines(landed_lines(spark, landing_dir, bytes_per_trigger)))
     q2 = (
         bad.writeStream.format("parquet")
         .option("path", quarantine.output)
@@ -128,10 +133,10 @@ def stream_score(
     model: PipelineModel,
     out: StreamPaths,
     available_now: bool = True,
-    files_per_trigger: int = 64,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Score each newly landed distinct record once; `(request_id, score, prediction)` rows are appended."""
-    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
+    records = distinct_records(landed_lines(spark, landing_dir, bytes_per_trigger))
     scored = score(model, records).select("request_id", "score", "prediction")
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (
@@ -179,7 +184,7 @@ def stream_report_counts(
     landing_dir: str,
     out: StreamPaths,
     available_now: bool = True,
-    files_per_trigger: int = 64,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Running `(report, key, count)` for the dashboard's count reports, updated each micro-batch.
 
@@ -188,7 +193,7 @@ def stream_report_counts(
     changed into a folder named after the micro-batch id, so the latest
     value of a key is the one in the highest-numbered folder holding it.
     """
-    records = distinct_records(landed_lines(spark, landing_dir, files_per_trigger))
+    records = distinct_records(landed_lines(spark, landing_dir, bytes_per_trigger))
     entries = records.select(F.inline(_report_entries())).drop("keep")
     counts = entries.groupBy("report", "key").agg(F.count(F.lit(1)).alias("count"))
 
@@ -233,22 +238,41 @@ def stream_error_counts_by_window(
     lateness: str = "2 hours",
     window: str = "10 minutes",
     available_now: bool = True,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Error counts per event-time window and status code, dropping records later than the bound.
 
-    Before each micro-batch the watermark is the largest event time of all
-    earlier micro-batches minus `lateness`; a record of the batch with an
-    earlier event time is late. Late records are counted in a side output
-    instead. Records are deduplicated first; records without a usable event
-    time are dropped. Each micro-batch writes its counts (on-time errors per
-    window, late records per status) and its largest event time into
-    folders named after its id, so a replayed micro-batch replaces exactly
-    its own output.
+    Before each landed batch the watermark is the largest event time of all
+    earlier batches minus `lateness`; a record of the batch with an earlier
+    event time is late. Late records are counted in a side output instead.
+    A record counts where it was delivered first; records without a usable
+    event time are dropped. Each micro-batch writes its counts (on-time
+    errors per window, late records per status) and its largest event time
+    into folders named after its id, so a replayed micro-batch replaces
+    exactly its own output.
     """
-    records = distinct_records(landed_lines(spark, landing_dir)).select(
-        event_time("timestamp").alias("event_time"), "status_code"
+    landed = landed_lines(spark, landing_dir, bytes_per_trigger).select(
+        "batch_id", F.col("_metadata.file_modification_time").alias("landed_at"), "line"
+    )
+    records = (
+        parse_lines(landed)
+        .filter(F.col("kind") == "object")
+        .select(
+            delivery_key().alias("_key"),
+            event_time("timestamp").alias("event_time"),
+            "status_code",
+            F.struct(F.current_timestamp().alias("taken_at"), "landed_at", "batch_id").alias("delivery"),
+        )
+        .filter(F.col("event_time").isNotNull())
+    )
+    # The time a micro-batch was taken is the same for all its rows, so a
+    # record is new exactly if its first and latest delivery share it.
+    records = (
+        records.groupBy("_key", "event_time", "status_code")
+        .agg(F.min("delivery").alias("first"), F.max("delivery.taken_at").alias("latest"))
+        .filter(F.col("first.taken_at") == F.col("latest"))
+        .select("event_time", "status_code", "first.landed_at", "first.batch_id")
     )
-    records = records.filter(F.col("event_time").isNotNull())
 
     # The largest event time so far, carried from one micro-batch to the next.
     # After a restart or a replay it is rebuilt once from the stored marks.
@@ -262,12 +286,17 @@ def stream_error_counts_by_window(
             earlier = marks.filter(F.col("epoch") < batch_id).agg(F.max("max_event_time")).first()[0]
         batch = batch.cache()
         try:
-            if earlier is None:
-                late = F.lit(False)
-            else:
-                bound = F.lit(str(earlier)).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
-                late = F.col("event_time") < bound
-            flagged = batch.withColumn("late", late)
+            # One row per landed batch: the largest event time before it.
+            before = Window.orderBy("landed_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+            highest = F.greatest(F.max("high").over(before), F.lit(earlier).cast("timestamp_ntz"))
+            bounds = (
+                batch.groupBy("landed_at", "batch_id")
+                .agg(F.max("event_time").alias("high"))
+                .select("landed_at", "batch_id", (highest - F.expr(f"INTERVAL {lateness}")).alias("bound"))
+            )
+            same = batch["landed_at"].eqNullSafe(bounds["landed_at"]) & batch["batch_id"].eqNullSafe(bounds["batch_id"])
+            late = F.coalesce(F.col("event_time") < F.col("bound"), F.lit(False))
+            flagged = batch.join(F.broadcast(bounds), same).select("event_time", "status_code", late.alias("late"))
             win = F.window("event_time", window)
             # On-time error counts per window and late-record counts per status
             # code go into one output per micro-batch, told apart by `late`.
@@ -293,7 +322,7 @@ def stream_error_counts_by_window(
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q = (
-        records.writeStream.outputMode("append")
+        records.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", out.checkpoint)
         .trigger(**trigger)
