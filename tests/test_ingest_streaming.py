@@ -183,3 +183,15 @@ def small_files(spark, lines, tmp_path_factory):
 def test_report_counts_take_many_small_files_at_once(spark, small_files, tmp_path):
     out = S.StreamPaths(str(tmp_path / "r"), str(tmp_path / "c"))
     assert S.stream_report_counts(spark, small_files, out).lastProgress["batchId"] == 0
+
+
+def test_error_windows_do_not_depend_on_how_batches_are_grouped(spark, lines, batches, tmp_path):
+    landing = str(tmp_path / "landing")
+    together = S.StreamPaths(str(tmp_path / "e"), str(tmp_path / "ce"))
+    alone = S.StreamPaths(str(tmp_path / "e1"), str(tmp_path / "ce1"))
+    land(spark, lines, landing, 1, batches)
+    assert S.stream_error_counts_by_window(spark, landing, together).lastProgress["batchId"] == 0
+    S.stream_error_counts_by_window(spark, landing, alone, bytes_per_trigger=1)
+    assert len(os.listdir(f"{alone.output}/marks")) == batches
+    assert rows_of(S.read_error_counts(spark, together.output)) == rows_of(S.read_error_counts(spark, alone.output))
+    assert rows_of(S.read_late_counts(spark, together.output)) == rows_of(S.read_late_counts(spark, alone.output))
