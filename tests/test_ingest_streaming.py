@@ -195,3 +195,9 @@ def test_error_windows_do_not_depend_on_how_batches_are_grouped(spark, lines, ba
     assert len(os.listdir(f"{alone.output}/marks")) == batches
     assert rows_of(S.read_error_counts(spark, together.output)) == rows_of(S.read_error_counts(spark, alone.output))
     assert rows_of(S.read_late_counts(spark, together.output)) == rows_of(S.read_late_counts(spark, alone.output))
+
+
+def test_stream_ingest_takes_many_small_files_at_once(spark, small_files, tmp_path):
+    table = S.StreamPaths(str(tmp_path / "t"), str(tmp_path / "ct"))
+    quarantine = S.StreamPaths(str(tmp_path / "q"), str(tmp_path / "cq"))
+    assert [q.lastProgress["batchId"] for q in S.stream_ingest(spark, small_files, table, quarantine)] == [0, 0]
