@@ -201,3 +201,9 @@ def test_stream_ingest_takes_many_small_files_at_once(spark, small_files, tmp_pa
     table = S.StreamPaths(str(tmp_path / "t"), str(tmp_path / "ct"))
     quarantine = S.StreamPaths(str(tmp_path / "q"), str(tmp_path / "cq"))
     assert [q.lastProgress["batchId"] for q in S.stream_ingest(spark, small_files, table, quarantine)] == [0, 0]
+
+
+def test_stream_score_takes_many_small_files_at_once(spark, small_files, small_dir, tmp_path):
+    model = model_from_params(spark, read_params(spark.read.parquet(f"{small_dir}/model_params.parquet")))
+    out = S.StreamPaths(str(tmp_path / "s"), str(tmp_path / "c"))
+    assert S.stream_score(spark, small_files, model, out).lastProgress["batchId"] == 0
