@@ -164,3 +164,25 @@ def test_all_normal_predictions_keep_both_classes(spark):
     rep = {r["class"]: r for r in E.classification_report(df).collect()}
     assert rep["1"]["precision"] == 0.0 and rep["1"]["f1"] == 0.0
     assert E.confusion_matrix(df).count() == 4
+
+
+def test_a_sample_gives_the_optimum_of_all_rows_in_few_passes(spark, monkeypatch):
+    from pyspark.ml.linalg import Vectors
+
+    from weblogs.model import logistic
+
+    chance = np.random.default_rng(1)
+    x = chance.random((3000, 12)) * (chance.random((3000, 12)) < 0.3)
+    y = (x @ chance.normal(size=12) * 4 + chance.normal(size=3000) > 0.5).astype(int)
+    vectors = [Vectors.dense(r) if i % 7 == 0 else Vectors.sparse(12, np.flatnonzero(r), r[r != 0]) for i, r in enumerate(x)]
+    rows = spark.createDataFrame(list(zip(vectors, y.tolist())), ["x", "y"]).repartition(5)
+    passes = []
+    plain = logistic.summed
+    monkeypatch.setattr(logistic, "SAMPLE_SIZE", 12 * 400)
+    monkeypatch.setattr(logistic, "summed", lambda *given: passes.append(1) or plain(*given))
+    w, b = fit_logistic_newton(rows, "y", features_col="x")
+    theta = np.append(w, b)
+    a = np.hstack([x, np.ones((3000, 1))])
+    slope = a.T @ (1 / (1 + np.exp(-a @ theta)) - y) + np.append(w, 0)
+    assert np.abs(slope).max() < 1e-6
+    assert len(passes) < 40
