@@ -207,3 +207,37 @@ def test_stream_score_takes_many_small_files_at_once(spark, small_files, small_d
     model = model_from_params(spark, read_params(spark.read.parquet(f"{small_dir}/model_params.parquet")))
     out = S.StreamPaths(str(tmp_path / "s"), str(tmp_path / "c"))
     assert S.stream_score(spark, small_files, model, out).lastProgress["batchId"] == 0
+
+
+def test_error_windows_tell_batches_of_one_file_apart(spark, lines, batches, tmp_path):
+    # Batch ids made up for the test fall while the batches arrive.
+    falling = lines.withColumn("batch_id", -F.col("batch_id"))
+    apart, one = str(tmp_path / "apart"), str(tmp_path / "one")
+    land(spark, falling, apart, 1, batches)
+    falling.coalesce(1).write.parquet(one)
+    found = []
+    for name, landing in (("apart", apart), ("one", one)):
+        out = S.StreamPaths(str(tmp_path / f"e-{name}"), str(tmp_path / f"c-{name}"))
+        S.stream_error_counts_by_window(spark, landing, out)
+        found.append((rows_of(S.read_error_counts(spark, out.output)), rows_of(S.read_late_counts(spark, out.output))))
+    assert found[0] == found[1]
+
+
+@pytest.fixture
+def many_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 1000)
+    yield 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == "1000"
+    spark.conf.set(name, before)
+
+
+def state_partitions(checkpoint: str) -> int:
+    return len([d for d in os.listdir(f"{checkpoint}/state/0") if d.isdigit()])
+
+
+def test_error_windows_keep_state_in_few_partitions(spark, small_files, many_partitions, tmp_path):
+    out = S.StreamPaths(str(tmp_path / "e"), str(tmp_path / "c"))
+    S.stream_error_counts_by_window(spark, small_files, out)
+    assert state_partitions(out.checkpoint) == many_partitions

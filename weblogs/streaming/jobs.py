@@ -20,6 +20,8 @@ rewrites only its own output.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -72,6 +74,22 @@ class StreamPaths:
     checkpoint: str
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in at most two partitions per core.
+
+    Each partition is loaded and committed in every micro-batch, however little
+    it holds. A restarted query keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -96,14 +114,15 @@ def stream_ingest(
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     records = distinct_records(landed_lines(spark, landing_dir, bytes_per_trigger))
-    q1 = (
-        records.writeStream.format("parquet")
-        .option("path", table.output)
-        .option("checkpointLocation", table.checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    with few_state_partitions(spark):
+        q1 = (
+            records.writeStream.format("parquet")
+            .option("path", table.output)
+            .option("checkpointLocation", table.checkpoint)
+            .outputMode("append")
+            .trigger(**trigger)
+            .start()
+        )
     bad = bad_lines(parse_lines(landed_lines(spark, landing_dir, bytes_per_trigger)))
     q2 = (
         bad.writeStream.format("parquet")
@@ -139,14 +158,15 @@ def stream_score(
     records = distinct_records(landed_lines(spark, landing_dir, bytes_per_trigger))
     scored = score(model, records).select("request_id", "score", "prediction")
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q = (
-        scored.writeStream.format("parquet")
-        .option("path", out.output)
-        .option("checkpointLocation", out.checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    with few_state_partitions(spark):
+        q = (
+            scored.writeStream.format("parquet")
+            .option("path", out.output)
+            .option("checkpointLocation", out.checkpoint)
+            .outputMode("append")
+            .trigger(**trigger)
+            .start()
+        )
     if available_now:
         _run([q])
     return q
@@ -201,13 +221,14 @@ def stream_report_counts(
         batch.write.mode("overwrite").parquet(f"{out.output}/updates/epoch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", out.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with few_state_partitions(spark):
+        q = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", out.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
     if available_now:
         _run([q])
     return q
@@ -245,6 +266,7 @@ def stream_error_counts_by_window(
     Before each landed batch the watermark is the largest event time of all
     earlier batches minus `lateness`; a record of the batch with an earlier
     event time is late. Late records are counted in a side output instead.
+    Batches of one file follow each other by `received_at`, then `batch_id`.
     A record counts where it was delivered first; records without a usable
     event time are dropped. Each micro-batch writes its counts (on-time
     errors per window, late records per status) and its largest event time
@@ -252,7 +274,7 @@ def stream_error_counts_by_window(
     exactly its own output.
     """
     landed = landed_lines(spark, landing_dir, bytes_per_trigger).select(
-        "batch_id", F.col("_metadata.file_modification_time").alias("landed_at"), "line"
+        "batch_id", "received_at", F.col("_metadata.file_modification_time").alias("landed_at"), "line"
     )
     records = (
         parse_lines(landed)
@@ -261,7 +283,7 @@ def stream_error_counts_by_window(
             delivery_key().alias("_key"),
             event_time("timestamp").alias("event_time"),
             "status_code",
-            F.struct(F.current_timestamp().alias("taken_at"), "landed_at", "batch_id").alias("delivery"),
+            F.struct(F.current_timestamp().alias("taken_at"), "landed_at", "received_at", "batch_id").alias("delivery"),
         )
         .filter(F.col("event_time").isNotNull())
     )
@@ -271,7 +293,7 @@ def stream_error_counts_by_window(
         records.groupBy("_key", "event_time", "status_code")
         .agg(F.min("delivery").alias("first"), F.max("delivery.taken_at").alias("latest"))
         .filter(F.col("first.taken_at") == F.col("latest"))
-        .select("event_time", "status_code", "first.landed_at", "first.batch_id")
+        .select("event_time", "status_code", "first.landed_at", "first.received_at", "first.batch_id")
     )
 
     # The largest event time so far, carried from one micro-batch to the next.
@@ -287,11 +309,11 @@ def stream_error_counts_by_window(
         batch = batch.cache()
         try:
             # One row per landed batch: the largest event time before it.
-            before = Window.orderBy("landed_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+            before = Window.orderBy("landed_at", "received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
             highest = F.greatest(F.max("high").over(before), F.lit(earlier).cast("timestamp_ntz"))
             bounds = (
                 batch.groupBy("landed_at", "batch_id")
-                .agg(F.max("event_time").alias("high"))
+                .agg(F.max("event_time").alias("high"), F.min("received_at").alias("received_at"))
                 .select("landed_at", "batch_id", (highest - F.expr(f"INTERVAL {lateness}")).alias("bound"))
             )
             same = batch["landed_at"].eqNullSafe(bounds["landed_at"]) & batch["batch_id"].eqNullSafe(bounds["batch_id"])
@@ -321,13 +343,14 @@ def stream_error_counts_by_window(
             batch.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q = (
-        records.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", out.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with few_state_partitions(spark):
+        q = (
+            records.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", out.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
     if available_now:
         _run([q])
     return q
