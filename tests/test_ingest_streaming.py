@@ -241,3 +241,9 @@ def test_error_windows_keep_state_in_few_partitions(spark, small_files, many_par
     out = S.StreamPaths(str(tmp_path / "e"), str(tmp_path / "c"))
     S.stream_error_counts_by_window(spark, small_files, out)
     assert state_partitions(out.checkpoint) == many_partitions
+
+
+def test_stream_ingest_keeps_state_in_few_partitions(spark, small_files, many_partitions, tmp_path):
+    table = S.StreamPaths(str(tmp_path / "t"), str(tmp_path / "ct"))
+    S.stream_ingest(spark, small_files, table, S.StreamPaths(str(tmp_path / "q"), str(tmp_path / "cq")))
+    assert state_partitions(table.checkpoint) == many_partitions
