@@ -247,3 +247,10 @@ def test_stream_ingest_keeps_state_in_few_partitions(spark, small_files, many_pa
     table = S.StreamPaths(str(tmp_path / "t"), str(tmp_path / "ct"))
     S.stream_ingest(spark, small_files, table, S.StreamPaths(str(tmp_path / "q"), str(tmp_path / "cq")))
     assert state_partitions(table.checkpoint) == many_partitions
+
+
+def test_stream_score_keeps_state_in_few_partitions(spark, small_files, many_partitions, small_dir, tmp_path):
+    model = model_from_params(spark, read_params(spark.read.parquet(f"{small_dir}/model_params.parquet")))
+    out = S.StreamPaths(str(tmp_path / "s"), str(tmp_path / "c"))
+    S.stream_score(spark, small_files, model, out)
+    assert state_partitions(out.checkpoint) == many_partitions
