@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weblogs.functions import text as X
 from weblogs.model import evaluate as E
+from weblogs.model.logistic import pack_examples, pack_texts, summed
 from weblogs.model.pipeline import (
     FEATURES,
     ModelParams,
@@ -27,6 +28,7 @@ from weblogs.model.pipeline import (
     score,
     vectorizer_stages,
 )
+from weblogs.model.terms import text_statistics
 from weblogs.model.train import fit_logistic_newton, fit_text_classifier, fit_vocabulary, idf_column
 from weblogs.plans import scoring as S
 from weblogs.plans import text as T
@@ -186,3 +188,26 @@ def test_a_sample_gives_the_optimum_of_all_rows_in_few_passes(spark, monkeypatch
     slope = a.T @ (1 / (1 + np.exp(-a @ theta)) - y) + np.append(w, 0)
     assert np.abs(slope).max() < 1e-6
     assert len(passes) < 40
+
+
+def test_terms_counted_from_texts_are_those_of_the_pipeline(spark):
+    texts = ["The ab ab, x cd", "ab", "", None, "ab", "Größe 漢字 é ab", "cd;ab the ab", "x", "K2 ab١ zz zz"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").coalesce(1)
+    terms = featurizer("`text`", ["the"]).transform(rows).select("i", "terms_").collect()
+    all_terms = Counter(t for r in terms for t in r["terms_"])
+    in_rows = Counter(t for r in terms for t in set(r["terms_"]))
+    found = text_statistics(rows, F.col("text"), ["the"]).collect()
+    assert {r["term"]: (r["term_count"], r["doc_freq"]) for r in found} == {t: (n, in_rows[t]) for t, n in all_terms.items()}
+
+
+def test_training_examples_are_stored_one_a_row(spark):
+    """Readers take thousands of rows at once, so no row may hold many examples."""
+    rows = spark.range(3000).select(F.concat(F.lit("number "), F.col("id").cast("string")).alias("text"), (F.col("id") % 2).alias("y"))
+    terms, idf = ["12", "number", "number 12"], [3.0, 1.0, 2.0]
+    vectors = PipelineModel(featurizer("`text`", []).stages + vectorizer_stages(terms, idf)).transform(rows)
+    from_vectors = pack_examples(vectors, FEATURES, "y")
+    from_texts = pack_texts(rows, F.col("text"), [], terms, idf, "y")
+    assert from_vectors.count() == from_texts.count() == 3000
+    theta = np.array([0.5, -1.0, 2.0, 0.1])
+    sums = [summed(x, lambda b: b.loss_and_gradient(theta), 5) for x in (from_vectors, from_texts)]
+    np.testing.assert_allclose(sums[0], sums[1], rtol=1e-9)
