@@ -10,7 +10,7 @@ from conftest import duck, rows_of, sql_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from weblogs.functions import text as X
@@ -211,3 +211,34 @@ def test_training_examples_are_stored_one_a_row(spark):
     theta = np.array([0.5, -1.0, 2.0, 0.1])
     sums = [summed(x, lambda b: b.loss_and_gradient(theta), 5) for x in (from_vectors, from_texts)]
     np.testing.assert_allclose(sums[0], sums[1], rtol=1e-9)
+
+
+def test_tasks_sum_the_curvature_of_all_rows(spark):
+    from weblogs.model import logistic
+
+    # Random numbers made up for this test.
+    made = np.random.default_rng(5)
+    x = made.normal(size=(300, 6)) * (made.random((300, 6)) < 0.5)
+    rows = spark.createDataFrame([(v.tolist(), int(v.sum() > 0)) for v in x], "x array<double>, y int")
+    examples = pack_examples(rows.withColumn("x", array_to_vector("x")).repartition(3), "x", "y")
+    theta = made.normal(size=7)
+    wide = np.column_stack([x, np.ones(300)])
+    share = 1 / (1 + np.exp(-(wide @ theta)))
+    expected = wide.T @ (wide * (share * (1 - share))[:, None])
+    assert np.allclose(logistic.summed_curvature(examples, lambda b: b, theta, 1.0), expected, rtol=1e-5, atol=1e-4)
+
+
+def test_many_features_and_a_poor_sample_take_few_passes(spark, monkeypatch):
+    from weblogs.model import logistic
+
+    # Random numbers made up for this test.
+    made = np.random.default_rng(6)
+    x = made.normal(size=(4000, 40))
+    y = (x @ made.normal(size=40) + 2 * made.normal(size=4000) > 0).astype(int)
+    rows = spark.createDataFrame([(v.tolist(), int(k)) for v, k in zip(x, y)], "x array<double>, y int")
+    passes = []
+    plain = logistic.summed
+    monkeypatch.setattr(logistic, "SAMPLE_SIZE", 40 * 60)
+    monkeypatch.setattr(logistic, "summed", lambda *given: passes.append(1) or plain(*given))
+    fit_logistic_newton(rows.withColumn("x", array_to_vector("x")), "y", features_col="x")
+    assert len(passes) <= 20, len(passes)
